@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.plans import graph, profiles, quality, ratings
+from amity.plans import graph, graph_algorithms, learning, profiles, quality, ratings, sketches
+from amity.session import work_path
 from amity.sources import friend_lists as fl_source
 from amity.sources import members as members_source
 from amity.sources import reviews as reviews_source
@@ -246,3 +247,43 @@ def latest_reviews(spark, base):
 
 def business_directory(spark, base):
     return quality.business_directory(_t(spark, base, "businesses"))
+
+
+# -- iterative graph algorithms -------------------------------------------
+
+def connected_components(spark, base):
+    return graph_algorithms.connected_components(_t(spark, base, "friend_lists"))
+
+
+def k_core_numbers(spark, base):
+    return graph_algorithms.k_core_numbers(_t(spark, base, "friend_lists"))
+
+
+def k_truss_numbers(spark, base):
+    return graph_algorithms.k_truss_numbers(_t(spark, base, "friend_lists"))
+
+
+def friend_communities(spark, base, rounds: int = 10):
+    return graph_algorithms.friend_communities(_t(spark, base, "friend_lists"), rounds)
+
+
+# -- sketches --------------------------------------------------------------
+
+def approx_distinct_reviewers(spark, base, rsd: float = 0.03):
+    return sketches.approx_distinct_reviewers(_t(spark, base, "reviews"), rsd)
+
+
+def approx_rating_quantiles(spark, base):
+    return sketches.approx_rating_quantiles(_t(spark, base, "reviews"))
+
+
+def frequent_businesses(spark, base, s: float = 0.01):
+    return sketches.frequent_businesses(_t(spark, base, "reviews"), s)
+
+
+# -- learning --------------------------------------------------------------
+
+def rating_prediction(spark, base, model_path: str | None = None):
+    """Train on reviews before the cut-off, keep the model, score the later reviews."""
+    path = model_path or work_path(spark, "rating-model")
+    return learning.rating_prediction(_t(spark, base, "reviews"), model_path=path)

@@ -24,8 +24,24 @@ from amity.sources.friend_lists import listed_pairs
 class FriendGraph:
     """Derived relations of one ``friend_lists`` table, built lazily as plans."""
 
-    def __init__(self, friend_lists: DataFrame):
+    def __init__(self, friend_lists: DataFrame, friendships: DataFrame | None = None,
+                 listed: DataFrame | None = None):
         self.friend_lists = friend_lists
+        self._friendships = friendships
+        self._listed = listed
+
+    def materialize(self) -> "FriendGraph":
+        """A graph whose listed relation and edge list are written once.
+
+        Both are checkpointed into ``spark.checkpoint.dir``, so jobs that
+        use the edge list many times (triangles, iterative algorithms) read
+        it back instead of re-parsing every friend list for each use.
+        """
+        from amity.session import require_checkpointing
+        require_checkpointing(self.friend_lists.sparkSession)
+        listed = self.listed.checkpoint(eager=True)
+        friendships = FriendGraph(self.friend_lists, listed=listed).friendships.checkpoint(eager=True)
+        return FriendGraph(self.friend_lists, friendships=friendships, listed=listed)
 
     # -- relations -----------------------------------------------------
     @property
@@ -36,6 +52,8 @@ class FriendGraph:
     @property
     def listed(self) -> DataFrame:
         """``user_id, friend_id``: distinct valid ids each user lists, self excluded."""
+        if self._listed is not None:
+            return self._listed
         return listed_pairs(self.friend_lists)
 
     @property
@@ -46,6 +64,8 @@ class FriendGraph:
     @property
     def friendships(self) -> DataFrame:
         """``user1 < user2``: pairs listed from both ends (one aggregation, no self-join)."""
+        if self._friendships is not None:
+            return self._friendships
         l = self.listed
         return (l.groupBy(F.least("user_id", "friend_id").alias("user1"),
                           F.greatest("user_id", "friend_id").alias("user2"))
@@ -419,3 +439,6 @@ ONE_SIDED_FRIENDSHIPS_SQL = CLEAN_GRAPH_SQL + """
 SELECT l.user_id, l.friend_id FROM listed l
 WHERE l.friend_id IN (SELECT user_id FROM users)
   AND NOT EXISTS (SELECT 1 FROM listed b WHERE b.user_id = l.friend_id AND b.friend_id = l.user_id)"""
+
+APPROX_TRIANGLE_COUNT_SQL = CLEAN_GRAPH_SQL + """
+SELECT CAST(coalesce(sum(triangles), 0) / 3 AS BIGINT) AS triangles_estimate FROM support"""

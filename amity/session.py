@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of iterative jobs once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -70,3 +72,19 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/amity/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def require_checkpointing(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes under ``spark.checkpoint.dir``.
+
+    Iterative jobs call this before their first round; it never invents a
+    folder, so a cluster without the setting fails fast instead of writing
+    to a machine-local path.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
