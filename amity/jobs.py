@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.plans import graph, graph_algorithms, learning, profiles, quality, ratings, sketches
+from amity import streaming
 from amity.session import work_path
 from amity.sources import friend_lists as fl_source
 from amity.sources import members as members_source
@@ -287,3 +288,81 @@ def rating_prediction(spark, base, model_path: str | None = None):
     """Train on reviews before the cut-off, keep the model, score the later reviews."""
     path = model_path or work_path(spark, "rating-model")
     return learning.rating_prediction(_t(spark, base, "reviews"), model_path=path)
+
+
+# -- streaming ---------------------------------------------------------------
+#
+# Each job streams the table file in order (as newly arriving files would
+# be), runs until all available input is processed, and returns the
+# resulting table.  Output and checkpoint folders go under
+# spark.checkpoint.dir unless given; running again with the same folders
+# resumes after the last committed batch.
+
+def _stream_folders(spark, name, output, checkpoint):
+    if output is None or checkpoint is None:
+        work = work_path(spark, name)
+        output = output or f"{work}/out"
+        checkpoint = checkpoint or f"{work}/checkpoint"
+    return output, checkpoint
+
+
+def _await(query):
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
+
+
+def _table_path(base, name):
+    from amity.sources.tables import table_path
+    return table_path(base, name)
+
+
+def stream_business_rating_totals(spark, base, output=None, checkpoint=None, max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-business-rating-totals", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_business_rating_totals(src, output, checkpoint))
+    return streaming.business_rating_totals_table(spark, output)
+
+
+def stream_top_rated_businesses(spark, base, k: int = 10, output=None, checkpoint=None,
+                                max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-top-rated-businesses", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_top_rated_businesses(src, _t(spark, base, "businesses"), output, checkpoint, k))
+    return streaming.top_rated_businesses_table(spark, output)
+
+
+def stream_daily_review_counts(spark, base, output=None, checkpoint=None, max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-daily-review-counts", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_daily_review_counts(src, output, checkpoint))
+    return streaming.daily_review_counts_table(spark, output)
+
+
+def stream_ratings_by_location(spark, base, needle: str = DEFAULT_NEEDLE, output=None, checkpoint=None,
+                               max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-ratings-by-location", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_ratings_by_location(src, _t(spark, base, "businesses"), needle, output, checkpoint))
+    return spark.read.parquet(output).select("user_id", "rating_text")
+
+
+def stream_latest_reviews(spark, base, output=None, checkpoint=None, max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-latest-reviews", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_latest_reviews(src, output, checkpoint))
+    return streaming.latest_reviews_table(spark, output)
+
+
+def stream_clean_reviews(spark, base, output=None, checkpoint=None, max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-clean-reviews", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_clean_reviews(src, _t(spark, base, "businesses"), output, checkpoint))
+    return streaming.clean_reviews_table(spark, output)
+
+
+def stream_mutual_friend_counts(spark, base, output=None, checkpoint=None, max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-mutual-friend-counts", output, checkpoint)
+    src = streaming.friend_list_stream(spark, _table_path(base, "friend_lists"), max_files_per_trigger)
+    _await(streaming.start_mutual_friend_counts(src, output, checkpoint))
+    return streaming.mutual_friend_counts_table(spark, output)

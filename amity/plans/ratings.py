@@ -336,3 +336,12 @@ SELECT business_id, printf('%04d-%02d', mi // 12, mi % 12 + 1) AS review_month,
        review_rows, rated_reviews, s / rated_reviews AS avg_rating,
        sum(s) OVER w / sum(rated_reviews) OVER w AS avg_3_months
 FROM m WINDOW w AS (PARTITION BY business_id ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+BUSINESS_RATING_TOTALS_SQL = RATED_SQL + """
+SELECT business_id, count(*) AS rated_reviews, sum(rating) AS rating_sum, sum(rating) / count(*) AS avg_rating
+FROM r WHERE rating IS NOT NULL GROUP BY business_id"""
+
+DAILY_REVIEW_COUNTS_SQL = RATED_SQL + """
+SELECT CAST(review_time AS DATE) AS review_day, count(*) AS review_rows, count(rating) AS rated_reviews,
+       avg(rating) AS avg_rating
+FROM r WHERE review_time IS NOT NULL GROUP BY 1"""
