@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.plans import graph, graph_algorithms, learning, profiles, quality, ratings, sketches
+from amity.plans import (building_blocks, graph, graph_algorithms, learning, profiles, quality, ratings,
+                         sketches)
 from amity import streaming
 from amity.session import work_path
 from amity.sources import friend_lists as fl_source
@@ -366,3 +367,85 @@ def stream_mutual_friend_counts(spark, base, output=None, checkpoint=None, max_f
     src = streaming.friend_list_stream(spark, _table_path(base, "friend_lists"), max_files_per_trigger)
     _await(streaming.start_mutual_friend_counts(src, output, checkpoint))
     return streaming.mutual_friend_counts_table(spark, output)
+
+
+# -- single-operator queries ---------------------------------------------------
+
+def block_project_rename(spark, base):
+    return building_blocks.project_rename(_t(spark, base, "reviews"))
+
+
+def block_filter_field_count(spark, base):
+    return building_blocks.filter_field_count(_t(spark, base, "members"))
+
+
+def block_filter_contains(spark, base, needle: str = DEFAULT_NEEDLE):
+    return building_blocks.filter_contains(_t(spark, base, "businesses"), needle)
+
+
+def block_explode_friends(spark, base):
+    return building_blocks.explode_friends(_t(spark, base, "friend_lists"))
+
+
+def block_canonical_pairs(spark, base):
+    return building_blocks.canonical_pairs(_t(spark, base, "friend_lists"))
+
+
+def block_join_inner(spark, base):
+    return building_blocks.join_inner(_t(spark, base, "businesses"), _t(spark, base, "reviews"))
+
+
+def block_join_left_outer(spark, base):
+    return building_blocks.join_left_outer(_t(spark, base, "businesses"), _t(spark, base, "reviews"))
+
+
+def block_enrich_pairs(spark, base):
+    return building_blocks.enrich_pairs(_t(spark, base, "friend_lists"), _t(spark, base, "members"))
+
+
+def block_distinct_rows(spark, base):
+    return building_blocks.distinct_rows(_t(spark, base, "businesses"))
+
+
+def block_group_mean(spark, base):
+    return building_blocks.group_mean(_t(spark, base, "reviews"))
+
+
+def block_group_collect_list(spark, base):
+    return building_blocks.group_collect_list(_t(spark, base, "friend_lists"))
+
+
+def block_group_intersect(spark, base):
+    return building_blocks.group_intersect(_t(spark, base, "friend_lists"))
+
+
+def block_count_rows(spark, base):
+    return building_blocks.count_rows(_t(spark, base, "reviews"))
+
+
+def block_top_k(spark, base, k: int = 10):
+    return building_blocks.top_k(_t(spark, base, "reviews"), k)
+
+
+def block_split_fields(spark, base):
+    return building_blocks.split_fields_query(_t(spark, base, "businesses"))
+
+
+def block_concat_fields(spark, base):
+    return building_blocks.concat_fields_query(_t(spark, base, "members"))
+
+
+def block_cast_fields(spark, base):
+    return building_blocks.cast_fields(_t(spark, base, "reviews"))
+
+
+def block_round_half_up(spark, base):
+    return building_blocks.round_half_up(_t(spark, base, "reviews"))
+
+
+def block_array_without(spark, base):
+    return building_blocks.array_without(_t(spark, base, "friend_lists"))
+
+
+def block_array_common(spark, base):
+    return building_blocks.array_common(_t(spark, base, "friend_lists"))

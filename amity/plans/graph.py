@@ -442,3 +442,24 @@ WHERE l.friend_id IN (SELECT user_id FROM users)
 
 APPROX_TRIANGLE_COUNT_SQL = CLEAN_GRAPH_SQL + """
 SELECT CAST(coalesce(sum(triangles), 0) / 3 AS BIGINT) AS triangles_estimate FROM support"""
+
+READ_FRIEND_LISTS_SQL = """
+SELECT user_id, list_transform(list_filter(string_split(friends, ','),
+         lambda t: regexp_full_match(trim(t, ' '), '[0-9]{1,19}') AND TRY_CAST(trim(t, ' ') AS BIGINT) IS NOT NULL),
+         lambda t: TRY_CAST(trim(t, ' ') AS BIGINT)) AS friends
+FROM friend_lists WHERE friends IS NOT NULL"""
+
+FRIEND_LIST_QUARANTINE_SQL = """
+WITH t AS (
+  SELECT user_id, friends,
+         list_transform(string_split(friends, ','), lambda x: trim(x, ' ')) AS raw,
+         list_transform(list_filter(string_split(friends, ','),
+           lambda x: regexp_full_match(trim(x, ' '), '[0-9]{1,19}') AND TRY_CAST(trim(x, ' ') AS BIGINT) IS NOT NULL),
+           lambda x: TRY_CAST(trim(x, ' ') AS BIGINT)) AS ids
+  FROM friend_lists)
+SELECT user_id, friends, 'no_list' AS reason FROM t WHERE friends IS NULL
+UNION ALL SELECT user_id, friends, 'bad_token' FROM t WHERE friends IS NOT NULL AND len(list_filter(raw,
+  lambda x: x <> '' AND NOT (regexp_full_match(x, '[0-9]{1,19}') AND TRY_CAST(x AS BIGINT) IS NOT NULL))) > 0
+UNION ALL SELECT user_id, friends, 'self_listed' FROM t WHERE friends IS NOT NULL AND list_contains(ids, user_id)
+UNION ALL SELECT user_id, friends, 'repeated_friend' FROM t WHERE friends IS NOT NULL
+  AND len(list_distinct(ids)) < len(ids)"""

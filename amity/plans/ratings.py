@@ -345,3 +345,10 @@ DAILY_REVIEW_COUNTS_SQL = RATED_SQL + """
 SELECT CAST(review_time AS DATE) AS review_day, count(*) AS review_rows, count(rating) AS rated_reviews,
        avg(rating) AS avg_rating
 FROM r WHERE review_time IS NOT NULL GROUP BY 1"""
+
+READ_REVIEWS_STRICT_SQL = RATED_SQL.replace("split_part(stars, '::', 1)", "stars") + """
+SELECT review_id, user_id, business_id, stars AS rating_text, rating, review_time
+FROM r WHERE stars IS NULL OR NOT contains(stars, '::')"""
+
+READ_REVIEWS_LENIENT_SQL = RATED_SQL + """
+SELECT review_id, user_id, business_id, split_part(stars, '::', 1) AS rating_text, rating, review_time FROM r"""
