@@ -105,21 +105,25 @@ def top_rated_businesses_table(spark: SparkSession, output: str) -> DataFrame:
 DAILY_SCHEMA = "review_day date, review_rows bigint, rated_reviews bigint, rating_sum double"
 
 
-def start_daily_review_counts(reviews: DataFrame, output: str, checkpoint: str, lateness: str = "90 days",
+def start_daily_review_counts(reviews: DataFrame, output: str, checkpoint: str, lateness: str | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
     """Rows, rated rows and rating sum per calendar day of writing.
 
-    Days are event-time windows with a watermark of ``lateness``: a review
-    up to that late still updates its day; older day states are dropped.
-    ``review_time`` carries no zone, so its wall-clock value is used as a
-    UTC instant, making the windows calendar days of the written time.
+    A review updates the day it was written however late it arrives: the
+    state is one small row per calendar day, so it stays bounded by the
+    number of days, not by the review volume.  Passing ``lateness`` (for
+    example ``"120 days"``) adds an event-time watermark that also drops
+    the state of days older than that, at the price of ignoring rows that
+    arrive later.  ``review_time`` carries no zone; its wall-clock value
+    is used as a UTC instant, so the windows are calendar days as written.
     """
     tz = reviews.sparkSession.conf.get("spark.sql.session.timeZone")
     event = F.to_utc_timestamp(F.col("review_time").cast("timestamp"), tz)
-    counts = (reviews.where(F.col("review_time").isNotNull())
-              .select(event.alias("event_time"), parse_rating("stars").alias("rating"))
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 day"))
+    rows = (reviews.where(F.col("review_time").isNotNull())
+            .select(event.alias("event_time"), parse_rating("stars").alias("rating")))
+    if lateness:
+        rows = rows.withWatermark("event_time", lateness)
+    counts = (rows.groupBy(F.window("event_time", "1 day"))
               .agg(F.count(F.lit(1)).alias("review_rows"), F.count("rating").alias("rated_reviews"),
                    F.sum("rating").alias("rating_sum"))
               .select(F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
