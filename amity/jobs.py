@@ -8,6 +8,8 @@ command line (``python -m amity``) and schedulers call these.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.plans import (building_blocks, graph, graph_algorithms, learning, profiles, quality, ratings,
@@ -23,7 +25,10 @@ from amity.sources.tables import TABLES, load_table
 DEFAULT_NEEDLE = "Quillfield, CA"
 
 
-def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+def _t(spark: SparkSession, base, name: str) -> DataFrame:
+    """Table ``name`` of ``base``: a folder of parquet tables, or a mapping of ready DataFrames."""
+    if isinstance(base, Mapping):
+        return base[name]
     return load_table(spark, base, name)
 
 
@@ -449,3 +454,7 @@ def block_array_without(spark, base):
 
 def block_array_common(spark, base):
     return building_blocks.array_common(_t(spark, base, "friend_lists"))
+
+
+def business_recommendations(spark, base, k: int = 10):
+    return learning.business_recommendations(_t(spark, base, "reviews"), _t(spark, base, "businesses"), k)
