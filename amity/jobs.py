@@ -12,8 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.plans import (building_blocks, graph, graph_algorithms, learning, profiles, quality, ratings,
-                         sketches)
+from amity.plans import (building_blocks, graph, graph_algorithms, learning, neighborhoods, profiles, quality,
+                         ratings, sketches)
 from amity import streaming
 from amity.session import work_path
 from amity.sources import friend_lists as fl_source
@@ -458,3 +458,11 @@ def block_array_common(spark, base):
 
 def business_recommendations(spark, base, k: int = 10):
     return learning.business_recommendations(_t(spark, base, "reviews"), _t(spark, base, "businesses"), k)
+
+
+def second_degree_reach(spark, base, heavy_degree: int = 1000):
+    return neighborhoods.second_degree_reach(_t(spark, base, "friend_lists"), heavy_degree)
+
+
+def co_reviewed_businesses(spark, base, m: int = 2, heavy_degree: int = 1000):
+    return neighborhoods.co_reviewed_businesses(_t(spark, base, "reviews"), m, heavy_degree)
