@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.joins import bounded_broadcast
 from amity.plans.ratings import RATED_SQL
 from amity.sources.reviews import rated_reviews
 
@@ -42,15 +41,12 @@ def frequent_businesses(reviews: DataFrame, s: float = 0.01) -> DataFrame:
 
     Counts per business are exact (a partial aggregation that emits one
     row per business per task), so the reported counts carry no error and
-    the threshold is applied to the exact total.  The total is a one-row
-    table attached with a broadcast equi-join on a constant key.
+    the threshold is applied to the exact total.  The total is one number,
+    counted first and used as a literal in the filter.
     """
+    total = reviews.count()
     counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows_estimate"))
-    total = reviews.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    return (counts.withColumn("_k", F.lit(1))
-            .join(bounded_broadcast(total, 1), "_k")
-            .where(F.col("review_rows_estimate") >= F.lit(s) * F.col("_n"))
-            .select("business_id", "review_rows_estimate"))
+    return counts.where(F.col("review_rows_estimate") >= F.lit(float(s) * total))
 
 
 # ---------------------------------------------------------------------------
