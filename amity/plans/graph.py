@@ -44,46 +44,59 @@ class FriendGraph:
         return FriendGraph(self.friend_lists, friendships=friendships, listed=listed)
 
     # -- relations -----------------------------------------------------
+    # Each relation is built once per graph and the same DataFrame is handed
+    # to every consumer: identical plan nodes let Spark reuse one exchange
+    # instead of parsing the friend lists again for every use.
+    def _memo(self, name, build):
+        cache = self.__dict__.setdefault("_relations", {})
+        if name not in cache:
+            cache[name] = build()
+        return cache[name]
+
     @property
     def users(self) -> DataFrame:
         """Distinct ``user_id`` of the adjacency table (rows with NULL lists included)."""
-        return self.friend_lists.select("user_id").distinct()
+        return self._memo("users", lambda: self.friend_lists.select("user_id").distinct())
 
     @property
     def listed(self) -> DataFrame:
         """``user_id, friend_id``: distinct valid ids each user lists, self excluded."""
         if self._listed is not None:
             return self._listed
-        return listed_pairs(self.friend_lists)
+        return self._memo("listed", lambda: listed_pairs(self.friend_lists))
 
     @property
     def listed_degrees(self) -> DataFrame:
         """``user_id, degree``: how many distinct ids a user lists (users listing none omitted)."""
-        return self.listed.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+        return self._memo("listed_degrees", lambda: self.listed.groupBy("user_id")
+                          .agg(F.count(F.lit(1)).alias("degree")))
 
     @property
     def friendships(self) -> DataFrame:
         """``user1 < user2``: pairs listed from both ends (one aggregation, no self-join)."""
         if self._friendships is not None:
             return self._friendships
-        l = self.listed
-        return (l.groupBy(F.least("user_id", "friend_id").alias("user1"),
-                          F.greatest("user_id", "friend_id").alias("user2"))
-                .agg(F.count(F.lit(1)).alias("_ends"))
-                .where(F.col("_ends") == 2)
-                .select("user1", "user2"))
+        return self._memo("friendships", lambda: (
+            self.listed.groupBy(F.least("user_id", "friend_id").alias("user1"),
+                                F.greatest("user_id", "friend_id").alias("user2"))
+            .agg(F.count(F.lit(1)).alias("_ends"))
+            .where(F.col("_ends") == 2)
+            .select("user1", "user2")))
 
     @property
     def adjacency(self) -> DataFrame:
         """Both directions of every friendship: ``user_id, friend_id``."""
-        f = self.friendships
-        return (f.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"))
-                .unionByName(f.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"))))
+        def build():
+            f = self.friendships
+            return (f.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"))
+                    .unionByName(f.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"))))
+        return self._memo("adjacency", build)
 
     @property
     def degrees(self) -> DataFrame:
         """``user_id, degree``: friendships per user, users in at least one."""
-        return self.adjacency.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+        return self._memo("degrees", lambda: self.adjacency.groupBy("user_id")
+                          .agg(F.count(F.lit(1)).alias("degree")))
 
     # -- mutual friends --------------------------------------------------
     def mutual_rows(self) -> DataFrame:
