@@ -33,7 +33,9 @@ def build_session(master: str | None = None, app_name: str = "amity",
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return spark
 
 
