@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.functions.ids import valid_id_tokens
+from amity.functions.ids import id_tokens, parse_id_token, valid_id_tokens
 
 
 def read_friend_lists(friend_lists: DataFrame) -> DataFrame:
@@ -25,7 +25,10 @@ def listed_pairs(friend_lists: DataFrame) -> DataFrame:
     are dropped.  This long form -- never one array per user -- is what the
     graph jobs join on, so a member with a huge list is just many rows.
     """
+    # Tokens are exploded first and parsed as plain columns, which keeps the
+    # parse in generated code (no per-element lambda).
     return (friend_lists
-            .select("user_id", F.explode(valid_id_tokens("friends")).alias("friend_id"))
-            .where(F.col("friend_id") != F.col("user_id"))
+            .select("user_id", F.explode(id_tokens("friends")).alias("_token"))
+            .select("user_id", parse_id_token("_token").alias("friend_id"))
+            .where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")))
             .distinct())
