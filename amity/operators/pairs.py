@@ -83,3 +83,23 @@ def common_neighbors(pairs: DataFrame, relation: DataFrame, degrees: DataFrame)
             .where(F.col("friend_id") != F.col("t"))
             .join(probe, ["t", "friend_id"])
             .select("user1", "user2", "friend_id"))
+
+
+def common_neighbor_rows(pairs: DataFrame, relation: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Like :func:`common_neighbors`, but every pair keeps at least one row.
+
+    Requires each pair's ends to be related to each other (true for
+    friendships, whose ends list each other).  The expansion of the smaller
+    end then always contains the other end; that row is kept as a
+    placeholder and the probe is a left join, so the result is
+    ``user1, user2, friend_id, hit`` with ``hit`` false on the placeholder
+    and on ids the other end does not hold.  Counting ``hit`` per pair gives
+    zero counts without a further join back to the pairs.
+    """
+    oriented = orient_by_degree(pairs, degrees)
+    expand = relation.select(F.col("user_id").alias("s"), F.col("friend_id"))
+    probe = relation.select(F.col("user_id").alias("t"), F.col("friend_id"), F.lit(True).alias("_hit"))
+    return (oriented.join(expand, "s")
+            .join(probe, ["t", "friend_id"], "left")
+            .select("user1", "user2", "friend_id",
+                    (F.coalesce("_hit", F.lit(False)) & (F.col("friend_id") != F.col("t"))).alias("hit")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.ids import id_tokens, parse_id_token
-from amity.operators.pairs import common_neighbors
+from amity.operators.pairs import common_neighbor_rows, common_neighbors
 from amity.operators.relational import top_k
 from amity.sources.friend_lists import listed_pairs
 
@@ -105,25 +105,21 @@ class FriendGraph:
 
     def mutual_counts(self) -> DataFrame:
         """``user1, user2, mutual_count`` for every friendship, zeros included."""
-        counts = self.mutual_rows().groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("mutual_count"))
-        return (self.friendships.join(counts, ["user1", "user2"], "left")
-                .select("user1", "user2", F.coalesce("mutual_count", F.lit(0)).cast("long").alias("mutual_count")))
+        rows = common_neighbor_rows(self.friendships, self.listed, self.listed_degrees)
+        return rows.groupBy("user1", "user2").agg(
+            F.count_if("hit").cast("long").alias("mutual_count"))
 
     def mutual_lists(self) -> DataFrame:
         """``user1, user2, mutual_friends`` (ascending, empty when none)."""
-        lists = (self.mutual_rows().groupBy("user1", "user2")
-                 .agg(F.sort_array(F.collect_list("friend_id")).alias("mutual_friends")))
-        return (self.friendships.join(lists, ["user1", "user2"], "left")
-                .select("user1", "user2",
-                        F.coalesce("mutual_friends", F.array().cast("array<bigint>")).alias("mutual_friends")))
+        rows = common_neighbor_rows(self.friendships, self.listed, self.listed_degrees)
+        return rows.groupBy("user1", "user2").agg(
+            F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("friend_id")))).alias("mutual_friends"))
 
     # -- triangles ---------------------------------------------------------
     def edge_support(self) -> DataFrame:
         """``user1, user2, triangles``: triangles each friendship lies in, zeros included."""
-        rows = common_neighbors(self.friendships, self.adjacency, self.degrees)
-        sup = rows.groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("triangles"))
-        return (self.friendships.join(sup, ["user1", "user2"], "left")
-                .select("user1", "user2", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
+        rows = common_neighbor_rows(self.friendships, self.adjacency, self.degrees)
+        return rows.groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("triangles"))
 
     def triangle_rows(self) -> DataFrame:
         """``user1, user2, friend_id``: the third member of each triangle on each friendship."""
