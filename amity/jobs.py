@@ -466,3 +466,7 @@ def second_degree_reach(spark, base, heavy_degree: int = 1000):
 
 def co_reviewed_businesses(spark, base, m: int = 2, heavy_degree: int = 1000):
     return neighborhoods.co_reviewed_businesses(_t(spark, base, "reviews"), m, heavy_degree)
+
+
+def friend_recommendations(spark, base, k: int = 10, heavy_degree: int = 1000):
+    return neighborhoods.friend_recommendations(_t(spark, base, "friend_lists"), k, heavy_degree)

@@ -31,3 +31,42 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", partition
     ranks = (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
              .select(value, (F.col("_local") + F.col("_offset")).cast("long").alias(rank_col)))
     return df.join(ranks, value, "left")
+
+
+def position_within_groups(df: DataFrame, group: list[str], order: list, pos_col: str = "pos",
+                           partitions: int | None = None) -> DataFrame:
+    """Add ``pos_col``: the 1-based position of each row inside its group under ``order``.
+
+    ``order`` must make rows of a group distinct.  Rows are range-partitioned
+    on (group, order), numbered inside each (partition, group), and shifted
+    by the sizes of the same group's pieces in earlier partitions, so a
+    group larger than any task is numbered by many tasks together.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+             .withColumn("_part", F.spark_partition_id()))
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
+    sizes = local.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per (group, partition piece): small, so a window per group is cheap.
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(offsets.select(*group, "_part", "_offset"), [*group, "_part"])
+            .withColumn(pos_col, (F.col("_local") + F.col("_offset")).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank",
+                    buckets: int = 64, bucket_by: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, numbered 1..k.
+
+    Two stages: first the top k inside (group, hash bucket) pieces, then the
+    top k among at most ``buckets * k`` survivors per group -- a group with
+    millions of rows is never sorted by a single task.
+    """
+    b = F.pmod(F.xxhash64(F.col(bucket_by)), F.lit(buckets)) if bucket_by else F.lit(0)
+    first = (df.withColumn("_bucket", b)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_r", "_bucket"))
+    return (first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+            .where(F.col(rank_col) <= k))
