@@ -472,3 +472,10 @@ UNION ALL SELECT user_id, friends, 'bad_token' FROM t WHERE friends IS NOT NULL
 UNION ALL SELECT user_id, friends, 'self_listed' FROM t WHERE friends IS NOT NULL AND list_contains(ids, user_id)
 UNION ALL SELECT user_id, friends, 'repeated_friend' FROM t WHERE friends IS NOT NULL
   AND len(list_distinct(ids)) < len(ids)"""
+
+MUTUAL_FRIENDS_OF_PAIR_SQL = CLEAN_GRAPH_SQL + """,
+top AS (SELECT user1 AS a, user2 AS b FROM mutual_counts ORDER BY mutual_count DESC, user1, user2 LIMIT 1)
+SELECT DISTINCT la.friend_id FROM top
+JOIN listed la ON la.user_id = top.a
+JOIN listed lb ON lb.user_id = top.b AND lb.friend_id = la.friend_id
+WHERE la.friend_id <> top.a AND la.friend_id <> top.b"""
