@@ -71,11 +71,22 @@ def top_rated_businesses(businesses: DataFrame, reviews: DataFrame, k: int = 10,
     if round_to is not None:
         means = means.withColumn("avg_rating", F.round("avg_rating", round_to))
     top = top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k)
-    return (bounded_broadcast(top, k).join(distinct_businesses(businesses), "business_id")
+    return (bounded_broadcast(top, k).join(directory_rows_of(businesses, top, k), "business_id")
             .select("rank", *DIRECTORY_COLUMNS, "avg_rating")
             .orderBy("rank", "full_address", "categories"))
 
 
+def directory_rows_of(businesses: DataFrame, chosen: DataFrame, row_bound: int) -> DataFrame:
+    """Distinct directory rows of the ``business_id`` values in ``chosen``.
+
+    The chosen ids (at most ``row_bound``, e.g. a top-k) are broadcast into
+    a semi-join on the directory scan, so only their rows are de-duplicated
+    and shuffled, not the whole directory.
+    """
+    ids = bounded_broadcast(chosen.select("business_id"), row_bound)
+    return distinct_businesses(businesses.join(ids, "business_id", "left_semi"))
+
+
 def top_rated_location_businesses(businesses: DataFrame, reviews: DataFrame, needle: str,
                                   k: int = 10) -> DataFrame:
     """``rank, business_id, rated_reviews, avg_rating`` among businesses whose address contains ``needle``."""

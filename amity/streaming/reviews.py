@@ -19,7 +19,7 @@ from amity.functions.ratings import parse_rating
 from amity.operators.joins import bounded_broadcast
 from amity.operators.relational import filter_contains, top_k
 from amity.plans.quality import latest_version_key
-from amity.plans.ratings import distinct_businesses
+from amity.plans.ratings import directory_rows_of
 from amity.sinks.tables import UpsertLog
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -78,7 +78,6 @@ def start_top_rated_businesses(reviews: DataFrame, businesses: DataFrame, output
     not by the review volume), ranks them, attaches the static directory to
     the k chosen ids and replaces the snapshot.
     """
-    directory = distinct_businesses(businesses)
     totals = (reviews.select("business_id", parse_rating("stars").alias("rating"))
               .where(F.col("rating").isNotNull())
               .groupBy("business_id")
@@ -87,7 +86,7 @@ def start_top_rated_businesses(reviews: DataFrame, businesses: DataFrame, output
     def publish(batch: DataFrame, batch_id: int) -> None:
         means = batch.select("business_id", (F.col("s") / F.col("n")).alias("avg_rating"))
         top = top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k)
-        snap = (bounded_broadcast(top, k).join(directory, "business_id")
+        snap = (bounded_broadcast(top, k).join(directory_rows_of(businesses, top, k), "business_id")
                 .select("rank", "business_id", "full_address", "categories", "avg_rating"))
         snap.write.mode("overwrite").parquet(f"{output}/batch_id={int(batch_id)}")
 
