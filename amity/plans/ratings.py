@@ -133,8 +133,13 @@ def business_rating_ranks(reviews: DataFrame) -> DataFrame:
 
 
 def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``business_id, row_count``: directory businesses no review names."""
-    return (businesses.join(reviews.select("business_id"), "business_id", "left_anti")
+    """``business_id, row_count``: directory businesses no review names.
+
+    The reviews side is reduced to distinct ids first (combined map-side),
+    so a business with a large share of all reviews is one row in the join.
+    """
+    reviewed = reviews.select("business_id").distinct()
+    return (businesses.join(reviewed, "business_id", "left_anti")
             .groupBy("business_id").agg(F.count(F.lit(1)).alias("row_count")))
 
 

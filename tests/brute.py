@@ -1,4 +1,4 @@
-"""Brute-force reference answers on small graphs, computed in plain Python."""
+"""Brute-force answers on small graphs, computed in plain Python."""
 
 from collections import defaultdict
 
