@@ -6,8 +6,9 @@ mutual count of a friendship can only change when one of its two members
 received new rows.  Each batch therefore:
 
 1. appends its listed (user, friend) pairs to a listed log,
-2. finds the friendships touching a member of the batch,
-3. recounts only those against the whole listed relation, and
+2. finds the friendships touching a member of the batch (from the log rows
+   naming such a member only),
+3. recounts only those, from the full lists of their two ends, and
 4. writes the new counts to an upsert log keyed by the pair (newest wins).
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amity.operators.pairs import common_neighbors
+from amity.operators.pairs import common_neighbor_rows
 from amity.sinks.tables import UpsertLog
 from amity.sources.friend_lists import listed_pairs
 from amity.streaming.reviews import DEFAULT_TRIGGER
@@ -38,22 +39,26 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         listed_pairs(batch).write.mode("overwrite").parquet(f"{listed_path}/batch_id={int(batch_id)}")
-        listed = spark.read.parquet(listed_path).select("user_id", "friend_id").distinct()
+        listed = spark.read.parquet(listed_path).select("user_id", "friend_id")
         touched = batch.select("user_id").distinct()
-        friendships = (listed.groupBy(F.least("user_id", "friend_id").alias("user1"),
-                                      F.greatest("user_id", "friend_id").alias("user2"))
-                       .agg(F.count(F.lit(1)).alias("_ends")).where(F.col("_ends") == 2)
-                       .select("user1", "user2"))
-        affected = (friendships.join(touched.withColumnRenamed("user_id", "user1"), "user1", "left_semi")
-                    .unionByName(friendships.join(touched.withColumnRenamed("user_id", "user2"),
-                                                  "user2", "left_semi"))
-                    .distinct())
-        degrees = listed.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-        rows = common_neighbors(affected, listed, degrees)
-        counts = rows.groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("mutual_count"))
-        out = (affected.join(counts, ["user1", "user2"], "left")
-               .select("user1", "user2", F.coalesce("mutual_count", F.lit(0)).cast("long").alias("mutual_count")))
-        counts_log.write_batch(out, batch_id)
+        # Friendships touching a member of this batch: only rows naming such
+        # a member (at either end) can form or change one.
+        near = (listed.join(touched, "user_id", "left_semi")
+                .unionByName(listed.join(touched.withColumnRenamed("user_id", "friend_id"), "friend_id",
+                                         "left_semi"))
+                .distinct())
+        affected = (near.groupBy(F.least("user_id", "friend_id").alias("user1"),
+                                 F.greatest("user_id", "friend_id").alias("user2"))
+                    .agg(F.count(F.lit(1)).alias("_ends")).where(F.col("_ends") == 2)
+                    .select("user1", "user2"))
+        # Recount them from the full lists of their two ends only.
+        ends = (affected.select(F.col("user1").alias("user_id"))
+                .unionByName(affected.select(F.col("user2").alias("user_id"))).distinct())
+        lists = listed.join(ends, "user_id", "left_semi").distinct()
+        degrees = lists.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+        rows = common_neighbor_rows(affected, lists, degrees)
+        counts_log.write_batch(rows.groupBy("user1", "user2")
+                               .agg(F.count_if("hit").cast("long").alias("mutual_count")), batch_id)
 
     writer = friend_lists.writeStream.foreachBatch(update)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
