@@ -84,3 +84,16 @@ def test_communities_cover_every_user(spark, data_dir):
     for r in out:
         sizes[r.community_id] = sizes.get(r.community_id, 0) + 1
     assert all(sizes[r.community_id] == r.community_size for r in out)
+
+
+def test_communities_find_cliques(spark):
+    # Made-up graph: three 6-cliques, joined in a chain by single bridge friendships.
+    cliques = [list(range(10 * i, 10 * i + 6)) for i in range(3)]
+    lists = {u: set(c) - {u} for c in cliques for u in c}
+    for a, b in [(5, 10), (15, 20)]:
+        lists[a].add(b)
+        lists[b].add(a)
+    rows = [(u, ",".join(map(str, sorted(fs)))) for u, fs in lists.items()]
+    out = {r.user_id: r.community_id for r in graph_algorithms.friend_communities(friend_lists_df(spark, rows)).collect()}
+    for c in cliques:
+        assert {out[u] for u in c} == {min(c)}
