@@ -103,3 +103,41 @@ def common_neighbor_rows(pairs: DataFrame, relation: DataFrame, degrees: DataFra
             .join(probe, ["t", "friend_id"], "left")
             .select("user1", "user2", "friend_id",
                     (F.coalesce("_hit", F.lit(False)) & (F.col("friend_id") != F.col("t"))).alias("hit")))
+
+
+def oriented_mutual_pairs(relation_with_degree: DataFrame) -> DataFrame:
+    """Pairs related in both directions, each with its smaller end ``s`` and other end ``t``.
+
+    ``relation_with_degree(user_id, friend_id, degree)`` holds distinct
+    related pairs, each row carrying its own user's degree.  One
+    aggregation on the unordered pair finds the pairs present from both
+    ends and picks up both ends' degrees on the way, so no separate join of
+    the pairs with a degree table is needed.  -> ``user1, user2, s, t``
+    """
+    lo = F.least("user_id", "friend_id")
+    hi = F.greatest("user_id", "friend_id")
+    g = (relation_with_degree.groupBy(lo.alias("user1"), hi.alias("user2"))
+         .agg(F.count(F.lit(1)).alias("_n"),
+              F.max(F.when(F.col("user_id") == lo, F.col("degree"))).alias("_d1"),
+              F.max(F.when(F.col("user_id") == hi, F.col("degree"))).alias("_d2"))
+         .where(F.col("_n") == 2))
+    first_small = F.struct("_d1", "user1") <= F.struct("_d2", "user2")
+    return g.select("user1", "user2",
+                    F.when(first_small, F.col("user1")).otherwise(F.col("user2")).alias("s"),
+                    F.when(first_small, F.col("user2")).otherwise(F.col("user1")).alias("t"))
+
+
+def probe_common(oriented: DataFrame, expand_relation: DataFrame, probe_relation: DataFrame) -> DataFrame:
+    """Rows ``user1, user2, friend_id, hit`` for oriented pairs whose ends relate to each other.
+
+    The relation of ``s`` is expanded (``expand_relation``; its shuffle by
+    ``user_id`` is the same one the degree join made, so Spark reuses it),
+    and each id is probed against ``t`` in ``probe_relation``.  The row for ``t`` itself is kept as a placeholder
+    (``hit`` false), so pairs with nothing in common still have a row.
+    """
+    expand = expand_relation.select(F.col("user_id").alias("s"), F.col("friend_id"))
+    probe = probe_relation.select(F.col("user_id").alias("t"), F.col("friend_id"), F.lit(True).alias("_hit"))
+    return (oriented.join(expand, "s")
+            .join(probe, ["t", "friend_id"], "left")
+            .select("user1", "user2", "friend_id",
+                    (F.coalesce("_hit", F.lit(False)) & (F.col("friend_id") != F.col("t"))).alias("hit")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.ids import id_tokens, parse_id_token
-from amity.operators.pairs import common_neighbor_rows, common_neighbors
+from amity.operators.pairs import common_neighbors, oriented_mutual_pairs, probe_common
 from amity.operators.relational import top_k
 from amity.sources.friend_lists import listed_pairs
 
@@ -98,32 +98,49 @@ class FriendGraph:
         return self._memo("degrees", lambda: self.adjacency.groupBy("user_id")
                           .agg(F.count(F.lit(1)).alias("degree")))
 
+    @property
+    def listed_with_degree(self) -> DataFrame:
+        """``user_id, friend_id, degree``: listed rows carrying the lister's listed count."""
+        return self._memo("listed_with_degree", lambda: self.listed.join(self.listed_degrees, "user_id"))
+
+    @property
+    def adjacency_with_degree(self) -> DataFrame:
+        """``user_id, friend_id, degree``: friendship rows carrying the user's friendship count."""
+        return self._memo("adjacency_with_degree", lambda: self.adjacency.join(self.degrees, "user_id"))
+
     # -- mutual friends --------------------------------------------------
     def mutual_rows(self) -> DataFrame:
         """``user1, user2, friend_id``: one row per mutual friend of each friendship."""
-        return common_neighbors(self.friendships, self.listed, self.listed_degrees)
+        return self._mutual_probe().where("hit").select("user1", "user2", "friend_id")
+
+    def _mutual_probe(self) -> DataFrame:
+        return probe_common(oriented_mutual_pairs(self.listed_with_degree), self.listed, self.listed)
 
     def mutual_counts(self) -> DataFrame:
-        """``user1, user2, mutual_count`` for every friendship, zeros included."""
-        rows = common_neighbor_rows(self.friendships, self.listed, self.listed_degrees)
-        return rows.groupBy("user1", "user2").agg(
+        """``user1, user2, mutual_count`` for every friendship, zeros included.
+
+        The friendships come out of the same aggregation that orients them
+        by degree; every friendship keeps at least its placeholder row, so
+        zero counts need no join back to the edge list.
+        """
+        return self._mutual_probe().groupBy("user1", "user2").agg(
             F.count_if("hit").cast("long").alias("mutual_count"))
 
     def mutual_lists(self) -> DataFrame:
         """``user1, user2, mutual_friends`` (ascending, empty when none)."""
-        rows = common_neighbor_rows(self.friendships, self.listed, self.listed_degrees)
-        return rows.groupBy("user1", "user2").agg(
+        return self._mutual_probe().groupBy("user1", "user2").agg(
             F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("friend_id")))).alias("mutual_friends"))
 
     # -- triangles ---------------------------------------------------------
     def edge_support(self) -> DataFrame:
         """``user1, user2, triangles``: triangles each friendship lies in, zeros included."""
-        rows = common_neighbor_rows(self.friendships, self.adjacency, self.degrees)
+        rows = probe_common(oriented_mutual_pairs(self.adjacency_with_degree), self.adjacency, self.adjacency)
         return rows.groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("triangles"))
 
     def triangle_rows(self) -> DataFrame:
         """``user1, user2, friend_id``: the third member of each triangle on each friendship."""
-        return common_neighbors(self.friendships, self.adjacency, self.degrees)
+        return (probe_common(oriented_mutual_pairs(self.adjacency_with_degree), self.adjacency, self.adjacency)
+                .where("hit").select("user1", "user2", "friend_id"))
 
 
 # ---------------------------------------------------------------------------
