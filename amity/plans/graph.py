@@ -316,7 +316,10 @@ def approx_triangle_count(friend_lists: DataFrame, sample: float = 1.0, seed: in
     g = FriendGraph(friend_lists)
     edges = g.friendships
     if sample < 1.0:
-        edges = edges.where(F.rand(seed) < sample)
+        # A hash of the pair, not rand(): the same friendships are kept however
+        # the data is partitioned, also when a lost task is recomputed.
+        bucket = F.pmod(F.xxhash64("user1", "user2", F.lit(seed)), F.lit(1_000_000))
+        edges = edges.where(bucket < F.lit(int(sample * 1_000_000)))
     adj = (edges.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"))
            .unionByName(edges.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"))))
     deg = adj.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))

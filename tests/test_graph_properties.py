@@ -97,3 +97,14 @@ def test_communities_find_cliques(spark):
     out = {r.user_id: r.community_id for r in graph_algorithms.friend_communities(friend_lists_df(spark, rows)).collect()}
     for c in cliques:
         assert {out[u] for u in c} == {min(c)}
+
+
+def test_sampled_triangle_estimate(spark):
+    # A dense made-up graph, so a 90% edge sample still holds many triangles.
+    n = 40
+    rows = [(u, ",".join(str(v) for v in range(n) if v != u and (u + v) % 7 != 0)) for u in range(n)]
+    fl = friend_lists_df(spark, rows)
+    exact = graph.triangle_summary(fl).first().triangles
+    est = graph.approx_triangle_count(fl, sample=0.9).first()[0]
+    assert abs(est - exact) <= 0.15 * exact
+    assert est == graph.approx_triangle_count(fl.repartition(3), sample=0.9).first()[0]
