@@ -30,7 +30,13 @@ def write_keyed_table(df: DataFrame, path: str, key: Sequence[str], partitions:
 
 
 class UpsertLog:
-    """A table updated by micro-batches; see the module docstring."""
+    """A table updated by micro-batches; see the module docstring.
+
+    ``compact`` writes the current table as a snapshot under
+    ``_snapshots/upto=<batch id>``; readers then combine the newest snapshot
+    with only the batches after it (pruned on ``batch_id``), so reading
+    stays proportional to the table plus recent updates, not the whole log.
+    """
 
     def __init__(self, path: str, key: Sequence[str], version: Sequence[str] | None = None):
         self.path = path.rstrip("/")
@@ -42,16 +48,44 @@ class UpsertLog:
         """Store one batch's row versions (idempotent for a replayed ``batch_id``)."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        done = [st.getPath().getName() for st in fs.listStatus(root)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+        ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("upto=")]
+        return max(ids) if ids else None
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        order: list[Column] = [F.col(c) for c in self.version] + [F.col("batch_id")]
+        value_cols = [c for c in rows.columns if c not in self.key and c != "batch_id"]
+        best = rows.groupBy(*self.key).agg(
+            F.max(F.struct(*order, *[F.col(c).alias(f"_v_{c}") for c in value_cols])).alias("_best"))
+        return best.select(*self.key, F.col("_best.batch_id").alias("batch_id"),
+                           *[F.col(f"_best._v_{c}").alias(c) for c in value_cols])
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        upto = self._latest_snapshot(spark)
+        if upto is None:
+            return log
+        snap = spark.read.parquet(f"{self.path}/_snapshots/upto={upto}")
+        return snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
+
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The current table: per key, the row with the greatest version."""
         try:
-            log = spark.read.parquet(self.path)
+            rows = self._rows(spark)
         except AnalysisException:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema)
-        order: list[Column] = [F.col(c) for c in self.version] + [F.col("batch_id")]
-        value_cols = [c for c in log.columns if c not in self.key and c != "batch_id"]
-        best = log.groupBy(*self.key).agg(
-            F.max(F.struct(*order, *[F.col(c).alias(f"_v_{c}") for c in value_cols])).alias("_best"))
-        return best.select(*self.key, *[F.col(f"_best._v_{c}").alias(c) for c in value_cols])
+        return self._reduce(rows).drop("batch_id")
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current table (batches up to ``upto``) as a snapshot."""
+        rows = self._rows(spark).where(F.col("batch_id") <= upto)
+        self._reduce(rows).write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={int(upto)}")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from amity.operators.pairs import common_neighbor_rows
 from amity.sinks.tables import UpsertLog
 from amity.sources.friend_lists import listed_pairs
-from amity.streaming.reviews import DEFAULT_TRIGGER
+from amity.streaming.reviews import DEFAULT_TRIGGER, _log_writer
 
 COUNTS_SCHEMA = "user1 bigint, user2 bigint, mutual_count bigint"
 
@@ -34,7 +34,7 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
                                trigger: dict | None = None) -> StreamingQuery:
     """Maintain ``user1, user2, mutual_count`` as adjacency rows stream in."""
     listed_path = f"{output}/listed"
-    counts_log = _counts_log(output)
+    store = _log_writer(_counts_log(output))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,8 +57,7 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
         lists = listed.join(ends, "user_id", "left_semi").distinct()
         degrees = lists.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
         rows = common_neighbor_rows(affected, lists, degrees)
-        counts_log.write_batch(rows.groupBy("user1", "user2")
-                               .agg(F.count_if("hit").cast("long").alias("mutual_count")), batch_id)
+        store(rows.groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("mutual_count")), batch_id)
 
     writer = friend_lists.writeStream.foreachBatch(update)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()

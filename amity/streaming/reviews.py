@@ -23,6 +23,17 @@ from amity.plans.ratings import directory_rows_of
 from amity.sinks.tables import UpsertLog
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# Upsert logs are compacted into a snapshot every this many batches.
+COMPACT_EVERY = 50
+
+
+def _log_writer(log: UpsertLog):
+    """foreachBatch function: store the batch, compacting now and then."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        log.write_batch(df, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            log.compact(df.sparkSession, batch_id)
+    return write
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -56,7 +67,7 @@ def start_business_rating_totals(reviews: DataFrame, output: str, checkpoint: st
               .groupBy("business_id")
               .agg(F.count(F.lit(1)).alias("rated_reviews"), F.sum("rating").alias("rating_sum")))
     log = UpsertLog(output, ["business_id"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write_batch(df, bid))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_log_writer(log))
     return _start(writer, checkpoint, trigger)
 
 
@@ -129,7 +140,7 @@ def start_daily_review_counts(reviews: DataFrame, output: str, checkpoint: str,
                       .alias("review_day"),
                       "review_rows", "rated_reviews", "rating_sum"))
     log = UpsertLog(output, ["review_day"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write_batch(df, bid))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(log))
     return _start(writer, checkpoint, trigger)
 
 
@@ -175,10 +186,11 @@ def start_latest_reviews(reviews: DataFrame, output: str, checkpoint: str,
     """
     log = _latest_log(output)
 
+    store = _log_writer(log)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy("review_id").agg(F.max(latest_version_key()).alias("v"))
-        log.write_batch(best.select("review_id", "v.user_id", "v.business_id", "v.stars", "v.review_time"),
-                        batch_id)
+        store(best.select("review_id", "v.user_id", "v.business_id", "v.stars", "v.review_time"), batch_id)
 
     return _start(reviews.writeStream.foreachBatch(merge), checkpoint, trigger)
 

@@ -111,3 +111,17 @@ def test_mutual_friend_counts_stream(spark, data_dir, scratch):
     got = streaming.mutual_friend_counts_table(spark, out)
     want = graph.mutual_friend_counts(load_table(spark, base, "friend_lists"))
     assert _rows(got) == _rows(want)
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from amity.sinks.tables import UpsertLog
+    log = UpsertLog(f"{scratch}/log", ["k"], version=["t"])
+    batches = [[("a", 1, "x"), ("b", 1, "y")], [("a", 3, "z")], [("b", 0, "w"), ("c", 2, "v")], [("a", 2, "u")]]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k string, t int, s string"), i)
+        if i == 1:
+            log.compact(spark, 1)
+    want = [("a", 3, "z"), ("b", 1, "y"), ("c", 2, "v")]
+    assert _rows(log.current(spark).select("k", "t", "s")) == want
+    log.compact(spark, 3)
+    assert _rows(log.current(spark).select("k", "t", "s")) == want
