@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from amity.operators.pairs import common_neighbor_rows
 from amity.sinks.tables import UpsertLog
 from amity.sources.friend_lists import listed_pairs
-from amity.streaming.reviews import DEFAULT_TRIGGER, _log_writer
+from amity.streaming.reviews import DEFAULT_TRIGGER, log_writer
 
 COUNTS_SCHEMA = "user1 bigint, user2 bigint, mutual_count bigint"
 
@@ -34,7 +34,7 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
                                trigger: dict | None = None) -> StreamingQuery:
     """Maintain ``user1, user2, mutual_count`` as adjacency rows stream in."""
     listed_path = f"{output}/listed"
-    store = _log_writer(_counts_log(output))
+    store = log_writer(_counts_log(output))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -27,11 +27,11 @@ DEFAULT_TRIGGER = {"availableNow": True}
 COMPACT_EVERY = 50
 
 
-def _log_writer(log: UpsertLog):
-    """foreachBatch function: store the batch, compacting now and then."""
+def log_writer(log: UpsertLog, compact_every: int = COMPACT_EVERY):
+    """foreachBatch function: store the batch, compacting every ``compact_every`` batches."""
     def write(df: DataFrame, batch_id: int) -> None:
         log.write_batch(df, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        if batch_id > 0 and batch_id % compact_every == 0:
             log.compact(df.sparkSession, batch_id)
     return write
 
@@ -56,7 +56,7 @@ TOTALS_SCHEMA = "business_id string, rated_reviews bigint, rating_sum double, av
 
 
 def start_business_rating_totals(reviews: DataFrame, output: str, checkpoint: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
+                                 trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Running count and sum of ratings per business (stateful aggregation, update mode).
 
     Each micro-batch emits the new totals of the businesses it touched into
@@ -67,7 +67,7 @@ def start_business_rating_totals(reviews: DataFrame, output: str, checkpoint: st
               .groupBy("business_id")
               .agg(F.count(F.lit(1)).alias("rated_reviews"), F.sum("rating").alias("rating_sum")))
     log = UpsertLog(output, ["business_id"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(_log_writer(log))
+    writer = totals.writeStream.outputMode("update").foreachBatch(log_writer(log, compact_every))
     return _start(writer, checkpoint, trigger)
 
 
@@ -140,7 +140,7 @@ def start_daily_review_counts(reviews: DataFrame, output: str, checkpoint: str,
                       .alias("review_day"),
                       "review_rows", "rated_reviews", "rating_sum"))
     log = UpsertLog(output, ["review_day"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(log))
+    writer = counts.writeStream.outputMode("update").foreachBatch(log_writer(log))
     return _start(writer, checkpoint, trigger)
 
 
@@ -186,7 +186,7 @@ def start_latest_reviews(reviews: DataFrame, output: str, checkpoint: str,
     """
     log = _latest_log(output)
 
-    store = _log_writer(log)
+    store = log_writer(log)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy("review_id").agg(F.max(latest_version_key()).alias("v"))

@@ -54,7 +54,7 @@ def test_review_streams_restart_and_rebatch(spark, data_dir, scratch):
     def run_all():
         def src():
             return streaming.review_stream(spark, incoming, max_files_per_trigger=1)
-        _run(streaming.start_business_rating_totals(src(), *outs["totals"]))
+        _run(streaming.start_business_rating_totals(src(), *outs["totals"], compact_every=2))
         _run(streaming.start_top_rated_businesses(src(), businesses, *outs["top"], k=10))
         _run(streaming.start_daily_review_counts(src(), *outs["daily"]))
         _run(streaming.start_ratings_by_location(src(), businesses, "Quillfield, CA", *outs["loc"]))
