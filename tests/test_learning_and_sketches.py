@@ -66,7 +66,7 @@ def test_frequent_businesses(spark, data_dir):
 def test_recommendations_exclude_reviewed(spark, data_dir):
     reviews = load_table(spark, f"{data_dir}/sf0.001", "reviews")
     businesses = load_table(spark, f"{data_dir}/sf0.001", "businesses")
-    recs = learning.business_recommendations(reviews, businesses, k=5, heavy_threshold=3)
+    recs = learning.business_recommendations(reviews, businesses, k=5)
     reviewed = reviews.select("user_id", "business_id").distinct()
     assert recs.join(reviewed, ["user_id", "business_id"]).count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
