@@ -5,7 +5,7 @@
 
 Report jobs write tab-separated lines (no header) to the ``--out`` folder;
 other jobs write parquet, hash-partitioned on their key when they have
-one.  Without ``--out`` the first rows are printed.  ``clean-reviews``,
+one.  Output folders must not exist yet: nothing is overwritten.  Without ``--out`` the first rows are printed.  ``clean-reviews``,
 ``clean-friend-lists`` and ``clean-members`` write the clean rows and the
 quarantined rows to separate folders; ``merge-latest-reviews`` merges the
 reviews into a keyed table holding the current version of each review id.
@@ -17,8 +17,6 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import functions as F
-
 from amity import jobs
 from amity.plans import graph, profiles, quality
 from amity.session import build_session
@@ -78,30 +76,27 @@ def _call(name, spark, base, args):
 
 def _clean_reviews(spark, base, out):
     reviews, businesses = jobs._t(spark, base, "reviews"), jobs._t(spark, base, "businesses")
-    quality.clean_reviews(reviews, businesses).write.mode("overwrite").parquet(f"{out}/clean")
-    quality.review_quarantine(reviews, businesses).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quality.clean_reviews(reviews, businesses).write.parquet(f"{out}/clean")
+    quality.review_quarantine(reviews, businesses).write.parquet(f"{out}/quarantine")
 
 
 def _clean_friend_lists(spark, base, out):
     fl = jobs._t(spark, base, "friend_lists")
     write_keyed_table(graph.merged_adjacency(fl), f"{out}/clean", ["user_id"])
-    graph.friend_list_quarantine(fl).write.mode("overwrite").parquet(f"{out}/quarantine")
+    graph.friend_list_quarantine(fl).write.parquet(f"{out}/quarantine")
 
 
 def _clean_members(spark, base, out):
     members = jobs._t(spark, base, "members")
     write_keyed_table(read_members(members, strict=True), f"{out}/clean", ["user_id"])
-    profiles.member_quarantine(members).write.mode("overwrite").parquet(f"{out}/quarantine")
+    profiles.member_quarantine(members).write.parquet(f"{out}/quarantine")
 
 
 def _merge_latest_reviews(spark, base, out):
     """Merge the reviews into the table at ``out``: unknown ids inserted, older versions replaced."""
     log = UpsertLog(out, ["review_id"], version=["review_time", "stars", "user_id", "business_id"])
-    try:
-        last = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        last = None
-    batch_id = 0 if last is None else int(last) + 1
+    last = log.last_batch(spark)
+    batch_id = 0 if last is None else last + 1
     log.write_batch(quality.latest_reviews(jobs._t(spark, base, "reviews")), batch_id)
 
 
@@ -151,7 +146,7 @@ def main(argv=None) -> int:
     elif job in TABLE_KEYS:
         write_keyed_table(df, args.out, TABLE_KEYS[job])
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     return 0
 
 

@@ -3,30 +3,70 @@
 ``write_keyed_table`` writes a snapshot hash-partitioned on its key, so a
 later join or aggregation on that key reads co-located files.
 
+Micro-batch outputs are written per batch id, each attempt into a fresh
+folder ``batch_id=<n>/attempt=<id>``; nothing is ever overwritten or
+deleted.  Readers take exactly one committed attempt (one holding Spark's
+``_SUCCESS`` marker) per batch id, so a batch replayed after a failure is
+counted once, and an attempt that died half-way is never read.
+
 ``UpsertLog`` keeps a table that is updated in micro-batches: every batch
-writes its new row versions into its own folder ``batch_id=<n>``
-(overwriting that folder, so a replayed batch after a failure replaces
-itself instead of adding rows twice), and the current table is, per key,
-the greatest version under a total order -- the batch id for running
-totals, or a version key such as "latest review time".  Because that
-choice is associative and commutative, any batching of the same input
-gives the same current table.
+stores its new row versions, and the current table is, per key, the
+greatest version under a total order -- the batch id for running totals,
+or a version key such as "latest review time".  Because that choice is
+associative and commutative, any batching of the same input gives the same
+current table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def write_keyed_table(df: DataFrame, path: str, key: Sequence[str], partitions: int | None = None) -> None:
-    """Overwrite ``path`` with ``df`` hash-partitioned and sorted on ``key``."""
+    """Write ``df`` to the new folder ``path`` hash-partitioned and sorted on ``key``."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *key).sortWithinPartitions(*key)
-     .write.mode("overwrite").parquet(path))
+    df.repartition(n, *key).sortWithinPartitions(*key).write.parquet(path)
+
+
+def write_attempt(df: DataFrame, root: str, batch_id: int, column: str = "batch_id") -> str:
+    """Write one attempt of batch ``batch_id`` under ``root``; returns its folder."""
+    # The letter keeps the attempt id a string when partitions are discovered.
+    path = f"{root.rstrip('/')}/{column}={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, root: str, column: str = "batch_id") -> dict[int, str]:
+    """``{batch id: folder}`` with one committed attempt per batch id (file listing only)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{column}=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    out: dict[int, str] = {}
+    for st in (found or []):
+        attempt = st.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch not in out or path < out[batch]:
+            out[batch] = path
+    return out
+
+
+def read_committed(spark: SparkSession, root: str, schema: str | None = None, after: int | None = None,
+                   column: str = "batch_id") -> DataFrame:
+    """Rows of one committed attempt per batch id (batches above ``after`` only), with ``column``."""
+    attempts = {b: p for b, p in committed_attempts(spark, root, column).items() if after is None or b > after}
+    if not attempts:
+        if schema is None:
+            raise FileNotFoundError(f"no committed batches under {root}")
+        return spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast("long"))
+    paths = [p for _, p in sorted(attempts.items())]
+    rows = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+    return rows.drop("attempt").withColumn(column, F.col(column).cast("long"))
 
 
 class UpsertLog:
@@ -34,8 +74,8 @@ class UpsertLog:
 
     ``compact`` writes the current table as a snapshot under
     ``_snapshots/upto=<batch id>``; readers then combine the newest snapshot
-    with only the batches after it (pruned on ``batch_id``), so reading
-    stays proportional to the table plus recent updates, not the whole log.
+    with only the batches after it, so reading stays proportional to the
+    table plus recent updates, not to the whole log.
     """
 
     def __init__(self, path: str, key: Sequence[str], version: Sequence[str] | None = None):
@@ -45,18 +85,11 @@ class UpsertLog:
         self.version = list(version or [])
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's row versions (idempotent for a replayed ``batch_id``)."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
-
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        done = [st.getPath().getName() for st in fs.listStatus(root)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        ids = [int(n.split("=", 1)[1]) for n in done if n.startswith("upto=")]
+        """Store one batch's row versions (a replay adds an attempt that readers skip)."""
+        write_attempt(rows, self.path, batch_id)
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        ids = committed_attempts(spark, self.path)
         return max(ids) if ids else None
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
@@ -67,25 +100,22 @@ class UpsertLog:
         return best.select(*self.key, F.col("_best.batch_id").alias("batch_id"),
                            *[F.col(f"_best._v_{c}").alias(c) for c in value_cols])
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        upto = self._latest_snapshot(spark)
-        if upto is None:
-            return log
-        snap = spark.read.parquet(f"{self.path}/_snapshots/upto={upto}")
-        return snap.unionByName(log.where(F.col("batch_id") > upto).select(*snap.columns))
+    def _rows(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        snaps = committed_attempts(spark, f"{self.path}/_snapshots", "upto")
+        if not snaps:
+            return read_committed(spark, self.path, schema)
+        upto = max(snaps)
+        snap = spark.read.parquet(snaps[upto])
+        later = read_committed(spark, self.path, after=upto,
+                               schema=", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                for f in snap.schema.fields if f.name != "batch_id"))
+        return snap.unionByName(later.select(*snap.columns))
 
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The current table: per key, the row with the greatest version."""
-        try:
-            rows = self._rows(spark)
-        except AnalysisException:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
-        return self._reduce(rows).drop("batch_id")
+        return self._reduce(self._rows(spark, schema)).drop("batch_id")
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the current table (batches up to ``upto``) as a snapshot."""
         rows = self._rows(spark).where(F.col("batch_id") <= upto)
-        self._reduce(rows).write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={int(upto)}")
+        write_attempt(self._reduce(rows), f"{self.path}/_snapshots", upto, "upto")

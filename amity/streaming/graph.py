@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amity.operators.pairs import common_neighbor_rows
-from amity.sinks.tables import UpsertLog
+from amity.sinks.tables import UpsertLog, read_committed, write_attempt
 from amity.sources.friend_lists import listed_pairs
 from amity.streaming.reviews import DEFAULT_TRIGGER, log_writer
 
@@ -38,8 +38,8 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        listed_pairs(batch).write.mode("overwrite").parquet(f"{listed_path}/batch_id={int(batch_id)}")
-        listed = spark.read.parquet(listed_path).select("user_id", "friend_id")
+        write_attempt(listed_pairs(batch), listed_path, batch_id)
+        listed = read_committed(spark, listed_path).select("user_id", "friend_id")
         touched = batch.select("user_id").distinct()
         # Friendships touching a member of this batch: only rows naming such
         # a member (at either end) can form or change one.

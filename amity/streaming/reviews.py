@@ -4,13 +4,15 @@ Every job takes a streaming reviews DataFrame, an output folder and a
 checkpoint folder, and returns the started ``StreamingQuery``.  Progress
 and state live in the checkpoint folder: restarting a job with the same
 folders resumes after the last committed micro-batch, and outputs are
-written per batch id (or by the exactly-once file sink), so a replayed
-batch never adds rows twice.  ``*_table`` functions read the current
+written per batch id (or by the exactly-once file sink); readers take one
+committed attempt per batch id, so a replayed batch never adds rows twice.  ``*_table`` functions read the current
 result back as a DataFrame.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,7 @@ from amity.operators.joins import bounded_broadcast
 from amity.operators.relational import filter_contains, top_k
 from amity.plans.quality import latest_version_key
 from amity.plans.ratings import directory_rows_of
-from amity.sinks.tables import UpsertLog
+from amity.sinks.tables import UpsertLog, committed_attempts, read_committed, write_attempt
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # Upsert logs are compacted into a snapshot every this many batches.
@@ -40,14 +42,24 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
+def _static_table(df: DataFrame, checkpoint: str, name: str) -> DataFrame:
+    """Write a static side once (at stream start) and read it back.
+
+    Each micro-batch then joins against this small written table instead of
+    re-deriving it from the whole directory.  Every start writes a fresh
+    folder next to the checkpoint folder.
+    """
+    path = f"{checkpoint.rstrip('/')}-static-{uuid.uuid4().hex[:12]}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch folder under ``path`` (a replaced snapshot)."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    """Rows of the newest committed batch under ``path`` (a replaced snapshot)."""
+    attempts = committed_attempts(spark, path)
+    if not attempts:
         return spark.createDataFrame([], schema)
-    newest = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == newest).drop("batch_id")
+    return spark.read.schema(schema).parquet(attempts[max(attempts)])
 
 
 # -- running totals ---------------------------------------------------------
@@ -99,7 +111,7 @@ def start_top_rated_businesses(reviews: DataFrame, businesses: DataFrame, output
         top = top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k)
         snap = (bounded_broadcast(top, k).join(directory_rows_of(businesses, top, k), "business_id")
                 .select("rank", "business_id", "full_address", "categories", "avg_rating"))
-        snap.write.mode("overwrite").parquet(f"{output}/batch_id={int(batch_id)}")
+        write_attempt(snap, output, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, trigger)
@@ -159,7 +171,9 @@ def start_ratings_by_location(reviews: DataFrame, businesses: DataFrame, needle:
     The static side is the distinct matching (business_id, full_address)
     pairs; the file sink commits each batch exactly once.
     """
-    matched = filter_contains(businesses, "full_address", needle).select("business_id", "full_address").distinct()
+    matched = _static_table(
+        filter_contains(businesses, "full_address", needle).select("business_id", "full_address").distinct(),
+        checkpoint, "matched_businesses")
     out = (reviews.select("business_id", "user_id", "stars")
            .join(matched, "business_id")
            .select("user_id", F.col("stars").alias("rating_text")))
@@ -212,9 +226,10 @@ def start_clean_reviews(reviews: DataFrame, businesses: DataFrame, output: str,
 
     A row is bad when stars is NULL or holds ``::``, does not read as a
     finite decimal, or names a business with no directory row.  Both
-    tables are written per batch id, so a replayed batch replaces itself.
+    tables are written per batch id, and a replayed batch is read once.
     """
-    known = businesses.select("business_id").distinct().withColumn("_known", F.lit(True))
+    known = _static_table(businesses.select("business_id").distinct().withColumn("_known", F.lit(True)),
+                          checkpoint, "known_businesses")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         flagged = (batch.join(known, "business_id", "left")
@@ -225,12 +240,12 @@ def start_clean_reviews(reviews: DataFrame, businesses: DataFrame, output: str,
                        F.when(F.col("_known").isNull(), F.lit("unknown_business"))))))
         flagged.persist()
         try:
-            (flagged.where(F.size("_reasons") == 0)
-             .select("review_id", "user_id", "business_id", "rating", "review_time")
-             .write.mode("overwrite").parquet(f"{output}/clean/batch_id={int(batch_id)}"))
-            (flagged.where(F.size("_reasons") > 0)
-             .select("review_id", "business_id", "stars", F.explode("_reasons").alias("reason"))
-             .write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={int(batch_id)}"))
+            write_attempt(flagged.where(F.size("_reasons") == 0)
+                          .select("review_id", "user_id", "business_id", "rating", "review_time"),
+                          f"{output}/clean", batch_id)
+            write_attempt(flagged.where(F.size("_reasons") > 0)
+                          .select("review_id", "business_id", "stars", F.explode("_reasons").alias("reason")),
+                          f"{output}/quarantine", batch_id)
         finally:
             flagged.unpersist()
 
@@ -238,10 +253,7 @@ def start_clean_reviews(reviews: DataFrame, businesses: DataFrame, output: str,
 
 
 def _all_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_committed(spark, path, schema).drop("batch_id")
 
 
 def clean_reviews_table(spark: SparkSession, output: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert _rows(log.current(spark).select("k", "t", "s")) == want
     log.compact(spark, 3)
     assert _rows(log.current(spark).select("k", "t", "s")) == want
+
+
+def test_unfinished_attempt_is_ignored(spark, scratch):
+    import os
+    from amity.sinks.tables import read_committed, write_attempt
+    root = f"{scratch}/log"
+    write_attempt(spark.createDataFrame([("a", 1)], "k string, v int"), root, 0)
+    # A second attempt of batch 1 that died before committing: drop its marker.
+    dead = write_attempt(spark.createDataFrame([("b", 9)], "k string, v int"), root, 1)
+    os.remove(dead.replace("file:", "") + "/_SUCCESS")
+    write_attempt(spark.createDataFrame([("b", 2)], "k string, v int"), root, 1)
+    assert _rows(read_committed(spark, root).select("k", "v", "batch_id")) == [("a", 1, 0), ("b", 2, 1)]
