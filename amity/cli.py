@@ -2,6 +2,7 @@
 
     python -m amity JOB --tables DIR [--out PATH] [--k N] [--needle TEXT]
     python -m amity JOB --adjacency F --members F --businesses F --reviews F --out PATH
+    python -m amity co-reviewed-businesses --tables DIR --param m=3 --out PATH
 
 Report jobs write tab-separated lines (no header) to the ``--out`` folder;
 other jobs write parquet, hash-partitioned on their key when they have
@@ -63,6 +64,15 @@ def _inputs(spark, args):
     return tables
 
 
+def _value(text: str):
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def _call(name, spark, base, args):
     fn = getattr(jobs, name)
     params = inspect.signature(fn).parameters
@@ -71,6 +81,11 @@ def _call(name, spark, base, args):
         v = getattr(args, p)
         if v is not None and p in params:
             kwargs[p] = v
+    for item in args.param or []:
+        key, _, text = item.partition("=")
+        if key not in params:
+            raise SystemExit(f"{name} takes no parameter {key!r}")
+        kwargs[key] = _value(text)
     return fn(spark, base, **kwargs)
 
 
@@ -121,6 +136,8 @@ def main(argv=None) -> int:
     ap.add_argument("--format", choices=["report", "parquet"], help="output format (default by job)")
     ap.add_argument("--k", type=int)
     ap.add_argument("--needle")
+    ap.add_argument("--param", action="append", metavar="NAME=VALUE",
+                    help="any other job parameter, e.g. --param heavy_degree=500 (repeatable)")
     ap.add_argument("--master", help="Spark master URL (default: from the environment)")
     args = ap.parse_args(argv)
 

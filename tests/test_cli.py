@@ -58,3 +58,12 @@ def test_merge_latest_reviews_is_idempotent(spark, data_dir, scratch):
     want = sorted(map(tuple, quality.latest_reviews(load_table(spark, base, "reviews")).collect()),
                   key=lambda r: tuple(str(v) for v in r))
     assert got == want
+
+
+def test_job_parameters(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.001"
+    assert cli.main(["mutual-friends-of-pair", "--tables", base, "--param", "a=1", "--param", "b=2",
+                     "--out", f"{scratch}/pair"]) == 0
+    assert cli.main(["co-reviewed-businesses", "--tables", base, "--param", "m=3",
+                     "--param", "heavy_degree=2", "--out", f"{scratch}/co"]) == 0
+    assert spark.read.parquet(f"{scratch}/co").where("shared_reviewers < 3").count() == 0
