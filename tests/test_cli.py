@@ -67,3 +67,23 @@ def test_job_parameters(spark, data_dir, scratch):
     assert cli.main(["co-reviewed-businesses", "--tables", base, "--param", "m=3",
                      "--param", "heavy_degree=2", "--out", f"{scratch}/co"]) == 0
     assert spark.read.parquet(f"{scratch}/co").where("shared_reviewers < 3").count() == 0
+
+
+def test_top_pairs_from_text_profiles(spark, scratch):
+    adj, users = f"{scratch}/adj.txt", f"{scratch}/users.txt"
+    with open(adj, "w") as f:
+        f.write("1\t2,3,4\n2\t1,3,4\n3\t1,2\n4\t1,2,5\n5\t4\n6\t\n")
+    # Made-up profiles; user 3's street holds a comma, so its line has 11 fields.
+    with open(users, "w") as f:
+        f.write("1,Ada,Ames,1 Oak St,Reno,Nevada,89501,US,x,y\n2,Bo,Baker,2 Elm St,Salem,Massachusetts,01970,US,x,y\n"
+                "3,Cy,Cole,3 Ash St,Apt 9,Waco,Texas,76701,US,x,y\n4,Di,Dunn,4 Fir St,Boise,Idaho,83702,US,x,y\n")
+    assert cli.main(["top-pairs-with-profiles-left", "--adjacency", adj, "--members", users, "--k", "3",
+                     "--out", f"{scratch}/left"]) == 0
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/left").collect())
+    assert lines == sorted([
+        "2\tAda\tAmes\t1 Oak St,Reno,Nevada,89501,US\tBo\tBaker\t2 Elm St,Salem,Massachusetts,01970,US",
+        "1\tAda\tAmes\t1 Oak St,Reno,Nevada,89501,US\t\t\t",
+        "1\tAda\tAmes\t1 Oak St,Reno,Nevada,89501,US\tDi\tDunn\t4 Fir St,Boise,Idaho,83702,US"])
+    assert cli.main(["top-pairs-with-profiles", "--adjacency", adj, "--members", users, "--k", "3",
+                     "--out", f"{scratch}/inner"]) == 0
+    assert spark.read.text(f"{scratch}/inner").count() == 2
