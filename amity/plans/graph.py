@@ -21,6 +21,19 @@ from amity.operators.relational import top_k
 from amity.sources.friend_lists import listed_pairs
 
 
+def both_directions(df: DataFrame, a: str, b: str, out_a: str, out_b: str, *rest: str) -> DataFrame:
+    """Each row twice, once as (a, b) and once as (b, a), from a single reference to ``df``.
+
+    Unlike a union of two projections, the input's plan appears once, so its
+    shuffles are computed once and shared.
+    """
+    keep = [F.col(c) for c in rest]
+    rows = F.explode(F.array(
+        F.struct(F.col(a).alias(out_a), F.col(b).alias(out_b), *keep),
+        F.struct(F.col(b).alias(out_a), F.col(a).alias(out_b), *keep)))
+    return df.select(rows.alias("_e")).select(f"_e.{out_a}", f"_e.{out_b}", *[f"_e.{c}" for c in rest])
+
+
 class FriendGraph:
     """Derived relations of one ``friend_lists`` table, built lazily as plans."""
 
@@ -86,11 +99,8 @@ class FriendGraph:
     @property
     def adjacency(self) -> DataFrame:
         """Both directions of every friendship: ``user_id, friend_id``."""
-        def build():
-            f = self.friendships
-            return (f.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"))
-                    .unionByName(f.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"))))
-        return self._memo("adjacency", build)
+        return self._memo("adjacency", lambda: both_directions(
+            self.friendships, "user1", "user2", "user_id", "friend_id"))
 
     @property
     def degrees(self) -> DataFrame:
@@ -224,9 +234,8 @@ def closest_friend_per_user(friend_lists: DataFrame) -> DataFrame:
     plain aggregate with map-side combining, so even a member with a huge
     number of friends is reduced in parallel before the shuffle.
     """
-    c = mutual_friend_counts(friend_lists)
-    both = (c.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"), "mutual_count")
-            .unionByName(c.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"), "mutual_count")))
+    both = both_directions(mutual_friend_counts(friend_lists), "user1", "user2", "user_id", "friend_id",
+                           "mutual_count")
     best = both.groupBy("user_id").agg(
         F.max(F.struct("mutual_count", (-F.col("friend_id")).alias("neg_friend"))).alias("b"))
     return best.select("user_id", (-F.col("b.neg_friend")).alias("friend_id"),
@@ -277,9 +286,7 @@ def local_clustering_coefficients(friend_lists: DataFrame) -> DataFrame:
     triangles(u) is half the summed triangle counts of u's friendships.
     """
     g = FriendGraph(friend_lists)
-    sup = g.edge_support()
-    ends = (sup.select(F.col("user1").alias("user_id"), "triangles")
-            .unionByName(sup.select(F.col("user2").alias("user_id"), "triangles")))
+    ends = both_directions(g.edge_support(), "user1", "user2", "user_id", "_other", "triangles")
     per_user = ends.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("degree"), (F.sum("triangles") / 2).cast("long").alias("triangles"))
     return (per_user.where(F.col("degree") >= 2)
@@ -320,8 +327,7 @@ def approx_triangle_count(friend_lists: DataFrame, sample: float = 1.0, seed: in
         # the data is partitioned, also when a lost task is recomputed.
         bucket = F.pmod(F.xxhash64("user1", "user2", F.lit(seed)), F.lit(1_000_000))
         edges = edges.where(bucket < F.lit(int(sample * 1_000_000)))
-    adj = (edges.select(F.col("user1").alias("user_id"), F.col("user2").alias("friend_id"))
-           .unionByName(edges.select(F.col("user2").alias("user_id"), F.col("user1").alias("friend_id"))))
+    adj = both_directions(edges, "user1", "user2", "user_id", "friend_id")
     deg = adj.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
     rows = common_neighbors(edges, adj, deg)
     return rows.agg((F.count(F.lit(1)) / 3 / F.lit(sample) ** 3).cast("long").alias("triangles_estimate"))
