@@ -73,3 +73,24 @@ def test_recommendations_exclude_reviewed(spark, data_dir):
     assert per_user.where("n > 5 or r <> n").count() == 0
     known = businesses.select("business_id").distinct()
     assert recs.join(known, "business_id", "left_anti").count() == 0
+
+
+def test_recommendations_find_later_reviews(spark, data_dir):
+    # Held out: learn from reviews before 2024, then count how many of the
+    # businesses each reviewer first reviewed later are among their top 10.
+    base = f"{data_dir}/sf0.01"
+    reviews = load_table(spark, base, "reviews")
+    businesses = load_table(spark, base, "businesses")
+    cut = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    train = reviews.where(F.col("review_time") < cut)
+    seen = train.select("user_id", "business_id").distinct()
+    later = (reviews.where(F.col("review_time") >= cut).select("user_id", "business_id").distinct()
+             .join(seen, ["user_id", "business_id"], "left_anti"))
+    recs = learning.business_recommendations(train, businesses, k=10)
+    users = later.select("user_id").distinct().join(recs.select("user_id").distinct(), "user_id")
+    n_users = users.count()
+    hits = recs.join(later, ["user_id", "business_id"]).join(users, "user_id").count()
+    pairs = later.join(users, "user_id").count()
+    n_businesses = businesses.select("business_id").distinct().count()
+    random_hits = pairs * 10 / n_businesses
+    assert n_users > 0 and hits >= 2 * random_hits
