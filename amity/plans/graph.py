@@ -119,10 +119,6 @@ class FriendGraph:
         return self._memo("adjacency_with_degree", lambda: self.adjacency.join(self.degrees, "user_id"))
 
     # -- mutual friends --------------------------------------------------
-    def mutual_rows(self) -> DataFrame:
-        """``user1, user2, friend_id``: one row per mutual friend of each friendship."""
-        return self._mutual_probe().where("hit").select("user1", "user2", "friend_id")
-
     def _mutual_probe(self) -> DataFrame:
         return probe_common(oriented_mutual_pairs(self.listed_with_degree), self.listed, self.listed)
 
