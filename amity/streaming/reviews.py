@@ -22,7 +22,7 @@ from amity.operators.joins import bounded_broadcast
 from amity.operators.relational import filter_contains, top_k
 from amity.plans.quality import latest_version_key
 from amity.plans.ratings import directory_rows_of
-from amity.sinks.tables import UpsertLog, committed_attempts, read_committed, write_attempt
+from amity.sinks.tables import UpsertLog, last_committed, read_committed, write_attempt
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # Upsert logs are compacted into a snapshot every this many batches.
@@ -56,10 +56,10 @@ def _static_table(df: DataFrame, checkpoint: str, name: str) -> DataFrame:
 
 def _latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of the newest committed batch under ``path`` (a replaced snapshot)."""
-    attempts = committed_attempts(spark, path)
-    if not attempts:
+    last = last_committed(spark, path)
+    if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(attempts[max(attempts)])
+    return spark.read.schema(schema).parquet(last[1])
 
 
 # -- running totals ---------------------------------------------------------

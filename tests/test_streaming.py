@@ -137,3 +137,15 @@ def test_unfinished_attempt_is_ignored(spark, scratch):
     os.remove(dead.replace("file:", "") + "/_SUCCESS")
     write_attempt(spark.createDataFrame([("b", 2)], "k string, v int"), root, 1)
     assert _rows(read_committed(spark, root).select("k", "v", "batch_id")) == [("a", 1, 0), ("b", 2, 1)]
+
+
+def test_batches_across_buckets(spark, scratch):
+    from amity.sinks import tables
+    from amity.sinks.tables import UpsertLog
+    log = UpsertLog(f"{scratch}/log", ["k"])
+    for b in (0, 999, 1000, 2500):
+        log.write_batch(spark.createDataFrame([("a", b)], "k string, v int"), b)
+    assert log.last_batch(spark) == 2500
+    assert sorted(tables.committed_attempts(spark, f"{scratch}/log", after=999)) == [1000, 2500]
+    log.compact(spark, 1000)
+    assert _rows(log.current(spark)) == [("a", 2500)]
