@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.ids import id_tokens, parse_id_token
-from amity.operators.pairs import common_neighbors, oriented_mutual_pairs, probe_common
+from amity.operators.pairs import oriented_mutual_pairs, probe_common
 from amity.operators.relational import top_k
 from amity.sources.friend_lists import listed_pairs
 
@@ -316,17 +316,15 @@ def approx_triangle_count(friend_lists: DataFrame, sample: float = 1.0, seed: in
     KDD 2009).  ``sample=1.0`` counts exactly; lower values trade accuracy
     for work on very large graphs.
     """
-    g = FriendGraph(friend_lists)
-    edges = g.friendships
+    edges = FriendGraph(friend_lists).friendships
     if sample < 1.0:
         # A hash of the pair, not rand(): the same friendships are kept however
         # the data is partitioned, also when a lost task is recomputed.
         bucket = F.pmod(F.xxhash64("user1", "user2", F.lit(seed)), F.lit(1_000_000))
         edges = edges.where(bucket < F.lit(int(sample * 1_000_000)))
-    adj = both_directions(edges, "user1", "user2", "user_id", "friend_id")
-    deg = adj.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-    rows = common_neighbors(edges, adj, deg)
-    return rows.agg((F.count(F.lit(1)) / 3 / F.lit(sample) ** 3).cast("long").alias("triangles_estimate"))
+    sampled = FriendGraph(friend_lists, friendships=edges)
+    return sampled.edge_support().agg(
+        (F.coalesce(F.sum("triangles"), F.lit(0)) / 3 / F.lit(sample) ** 3).cast("long").alias("triangles_estimate"))
 
 
 def one_sided_friendships(friend_lists: DataFrame) -> DataFrame:
