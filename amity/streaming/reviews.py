@@ -139,8 +139,13 @@ def start_daily_review_counts(reviews: DataFrame, output: str, checkpoint: str,
     arrive later.  ``review_time`` carries no zone; its wall-clock value
     is used as a UTC instant, so the windows are calendar days as written.
     """
-    tz = reviews.sparkSession.conf.get("spark.sql.session.timeZone")
-    event = F.to_utc_timestamp(F.col("review_time").cast("timestamp"), tz)
+    t = F.col("review_time")
+    # The wall-clock value read as a UTC instant, computed from its zone-free
+    # fields, so neither the session time zone nor its daylight-saving gaps
+    # can move a review to another day.
+    event = F.timestamp_seconds(
+        F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+        + F.extract(F.lit("SECOND"), t))
     rows = (reviews.where(F.col("review_time").isNotNull())
             .select(event.alias("event_time"), parse_rating("stars").alias("rating")))
     if lateness:

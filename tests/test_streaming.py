@@ -149,3 +149,21 @@ def test_batches_across_buckets(spark, scratch):
     assert sorted(tables.committed_attempts(spark, f"{scratch}/log", after=999)) == [1000, 2500]
     log.compact(spark, 1000)
     assert _rows(log.current(spark)) == [("a", 2500)]
+
+
+def test_daily_counts_ignore_session_time_zone(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+    base = f"{data_dir}/sf0.001"
+    reviews = load_table(spark, base, "reviews")
+    want = {r.d: r.n for r in reviews.where("review_time is not null")
+            .groupBy(F.to_date("review_time").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        out, ck = f"{scratch}/out", f"{scratch}/ck"
+        _run(streaming.start_daily_review_counts(
+            streaming.review_stream(spark, table_path(base, "reviews")), out, ck))
+        got = {r.review_day: r.review_rows for r in streaming.daily_review_counts_table(spark, out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == want
