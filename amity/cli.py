@@ -123,8 +123,17 @@ COMMANDS = {
 }
 
 
+def job_names() -> list[str]:
+    """Command-line names of every job (``mutual-friend-counts`` for ``jobs.mutual_friend_counts``)."""
+    names = [n for n, fn in inspect.getmembers(jobs, inspect.isfunction)
+             if not n.startswith("_") and fn.__module__ == jobs.__name__
+             and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]]
+    return sorted(n.replace("_", "-") for n in names)
+
+
 def main(argv=None) -> int:
-    ap = argparse.ArgumentParser(prog="amity", description=__doc__,
+    epilog = ("jobs: " + ", ".join(job_names()) + "\ncommands: " + ", ".join(sorted(COMMANDS)))
+    ap = argparse.ArgumentParser(prog="amity", description=__doc__, epilog=epilog,
                                  formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")
     ap.add_argument("--tables", help="folder with <table>.parquet files")

@@ -87,3 +87,9 @@ def test_top_pairs_from_text_profiles(spark, scratch):
     assert cli.main(["top-pairs-with-profiles", "--adjacency", adj, "--members", users, "--k", "3",
                      "--out", f"{scratch}/inner"]) == 0
     assert spark.read.text(f"{scratch}/inner").count() == 2
+
+
+def test_help_lists_every_job():
+    names = cli.job_names()
+    assert "mutual-friend-counts" in names and "stream-latest-reviews" in names
+    assert all(not n.startswith("-") for n in names)
