@@ -10,7 +10,7 @@ round replaced are deleted by the same run that wrote them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from amity.session import work_path
 
@@ -23,16 +23,25 @@ class RoundTables:
         self.root = work_path(spark, name)
         self._count = 0
         self._written: dict[str, list[str]] = {}
+        self.metrics: dict = {}
 
-    def write(self, df: DataFrame, slot: str = "state") -> DataFrame:
+    def write(self, df: DataFrame, slot: str = "state", metrics: dict[str, Column] | None = None) -> DataFrame:
         """Write ``df`` as the next table of ``slot`` and return it read back.
 
-        The previous table of the same slot is deleted once the new one is
-        written (it is no longer referenced by any later plan).
+        ``metrics`` (name -> aggregate expression) are computed while the
+        table is written (``DataFrame.observe``), so reading them -- in
+        :attr:`metrics` -- needs no extra pass.  The previous table of the same
+        slot is deleted once the new one is written (no later plan refers
+        to it).
         """
         path = f"{self.root}/{slot}-{self._count:05d}"
         self._count += 1
+        observation = None
+        if metrics:
+            observation = Observation(f"{slot}-{self._count}")
+            df = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
         df.write.parquet(path)
+        self.metrics = observation.get if observation is not None else {}
         # The schema is known: reading it back needs no inference pass.
         out = self.spark.read.schema(df.schema).parquet(path)
         older = self._written.setdefault(slot, [])
