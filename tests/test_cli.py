@@ -93,3 +93,16 @@ def test_help_lists_every_job():
     names = cli.job_names()
     assert "mutual-friend-counts" in names and "stream-latest-reviews" in names
     assert all(not n.startswith("-") for n in names)
+
+
+def test_friendships_by_state_from_text(spark, scratch):
+    adj, users = f"{scratch}/adj.txt", f"{scratch}/users.txt"
+    with open(adj, "w") as f:
+        f.write("1\t2,3\n2\t1,3\n3\t1,2\n")
+    # Made-up profiles; user 3's line has an extra comma, so its state is not read.
+    with open(users, "w") as f:
+        f.write("1,A,B,1 St,Reno,NV,89501,US,a,b\n2,C,D,2 St,Waco,TX,76701,US,c,d\n"
+                "3,E,F,3 St,Apt 1,Boise,ID,83702,US,e,f\n")
+    assert cli.main(["friendships-by-state", "--adjacency", adj, "--members", users, "--out", f"{scratch}/s"]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/s").collect())
+    assert got == [("NV", "TX", 1)]
