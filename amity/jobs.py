@@ -64,6 +64,14 @@ def merged_adjacency(spark, base):
     return graph.merged_adjacency(_t(spark, base, "friend_lists"))
 
 
+def listed_friends(spark, base):
+    return graph.listed_friends(_t(spark, base, "friend_lists"))
+
+
+def mutual_friend_rows(spark, base):
+    return graph.mutual_friend_rows(_t(spark, base, "friend_lists"))
+
+
 def mutual_friendships(spark, base):
     return graph.mutual_friendships(_t(spark, base, "friend_lists"))
 

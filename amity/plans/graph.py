@@ -167,6 +167,26 @@ def merged_adjacency(friend_lists: DataFrame) -> DataFrame:
             .withColumn("degree", F.size("friends").cast("long")))
 
 
+def listed_friends(friend_lists: DataFrame) -> DataFrame:
+    """``user_id, friend_id``: the merged adjacency in long form.
+
+    The same content as :func:`merged_adjacency` without gathering a list
+    into one row, so a member listing a large share of everyone is still
+    many small rows.
+    """
+    return FriendGraph(friend_lists).listed
+
+
+def mutual_friend_rows(friend_lists: DataFrame) -> DataFrame:
+    """``user1, user2, friend_id``: one row per mutual friend of each friendship.
+
+    The long form of :func:`mutual_friend_lists` (friendships without mutual
+    friends have no row); it scales to pairs of hubs sharing many friends.
+    """
+    g = FriendGraph(friend_lists)
+    return g._mutual_probe().where("hit").select("user1", "user2", "friend_id")
+
+
 def mutual_friendships(friend_lists: DataFrame) -> DataFrame:
     """The clean undirected edge list: ``user1 < user2`` who list each other."""
     return FriendGraph(friend_lists).friendships
@@ -499,3 +519,10 @@ SELECT DISTINCT la.friend_id FROM top
 JOIN listed la ON la.user_id = top.a
 JOIN listed lb ON lb.user_id = top.b AND lb.friend_id = la.friend_id
 WHERE la.friend_id <> top.a AND la.friend_id <> top.b"""
+
+LISTED_FRIENDS_SQL = CLEAN_GRAPH_SQL + "SELECT user_id, friend_id FROM listed"
+
+MUTUAL_FRIEND_ROWS_SQL = CLEAN_GRAPH_SQL + """
+SELECT f.user1, f.user2, a.friend_id FROM friendships f
+JOIN listed a ON a.user_id = f.user1
+JOIN listed b ON b.user_id = f.user2 AND b.friend_id = a.friend_id"""
