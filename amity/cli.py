@@ -5,11 +5,12 @@
     python -m amity co-reviewed-businesses --tables DIR --param m=3 --out PATH
 
 Report jobs write tab-separated lines (no header) to the ``--out`` folder;
-other jobs write parquet, hash-partitioned on their key when they have
-one.  Output folders must not exist yet: nothing is overwritten.  Without ``--out`` the first rows are printed.  ``clean-reviews``,
-``clean-friend-lists`` and ``clean-members`` write the clean rows and the
-quarantined rows to separate folders; ``merge-latest-reviews`` merges the
-reviews into a keyed table holding the current version of each review id.
+other jobs write parquet, hash-partitioned on their key when they have one.
+Output folders must not exist yet: nothing is overwritten. Without ``--out``
+the first rows are printed. ``clean-reviews``, ``clean-friend-lists`` and
+``clean-members`` write the clean rows and the quarantined rows to separate
+folders; ``merge-latest-reviews`` merges the reviews into a keyed table
+holding the current version of each review id.
 """
 
 from __future__ import annotations

@@ -136,6 +136,7 @@ def array_common(friend_lists: DataFrame) -> DataFrame:
     mutual = (g.adjacency.groupBy("user_id")
               .agg(F.collect_list("friend_id").alias("mutual")))
     out = (merged_adjacency(friend_lists).join(mutual, "user_id", "left")
-           .select("user_id", array_functions.array_common("friends", F.coalesce("mutual", F.array().cast("array<bigint>")))
+           .select("user_id",
+                   array_functions.array_common("friends", F.coalesce("mutual", F.array().cast("array<bigint>")))
                    .alias("reciprocated")))
     return out.withColumn("reciprocated_count", F.size("reciprocated").cast("long"))

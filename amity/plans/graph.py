@@ -430,7 +430,8 @@ SELECT CAST(row_number() OVER (ORDER BY mutual_count DESC, user1, user2) AS INTE
 FROM mutual_counts ORDER BY mutual_count DESC, user1, user2 LIMIT 10"""
 
 MERGED_ADJACENCY_SQL = CLEAN_GRAPH_SQL + """
-SELECT u.user_id, coalesce(list_sort(list(l.friend_id) FILTER (WHERE l.friend_id IS NOT NULL)), []::BIGINT[]) AS friends,
+SELECT u.user_id,
+       coalesce(list_sort(list(l.friend_id) FILTER (WHERE l.friend_id IS NOT NULL)), []::BIGINT[]) AS friends,
        CAST(count(l.friend_id) AS BIGINT) AS degree
 FROM users u LEFT JOIN listed l USING (user_id) GROUP BY u.user_id"""
 

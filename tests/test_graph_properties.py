@@ -94,7 +94,8 @@ def test_communities_find_cliques(spark):
         lists[a].add(b)
         lists[b].add(a)
     rows = [(u, ",".join(map(str, sorted(fs)))) for u, fs in lists.items()]
-    out = {r.user_id: r.community_id for r in graph_algorithms.friend_communities(friend_lists_df(spark, rows)).collect()}
+    found = graph_algorithms.friend_communities(friend_lists_df(spark, rows)).collect()
+    out = {r.user_id: r.community_id for r in found}
     for c in cliques:
         assert {out[u] for u in c} == {min(c)}
 
