@@ -7,7 +7,7 @@
 Report jobs write tab-separated lines (no header) to the ``--out`` folder;
 other jobs write parquet, hash-partitioned on their key when they have one.
 Output folders must not exist yet: nothing is overwritten. Without ``--out``
-the first rows are printed. ``clean-reviews``, ``clean-friend-lists`` and
+the first rows are printed; ``--explain`` prints the physical plan instead. ``clean-reviews``, ``clean-friend-lists`` and
 ``clean-members`` write the clean rows and the quarantined rows to separate
 folders; ``merge-latest-reviews`` merges the reviews into a keyed table
 holding the current version of each review id.
@@ -149,6 +149,8 @@ def main(argv=None) -> int:
     ap.add_argument("--param", action="append", metavar="NAME=VALUE",
                     help="any other job parameter, e.g. --param heavy_degree=500 (repeatable)")
     ap.add_argument("--master", help="Spark master URL (default: from the environment)")
+    ap.add_argument("--explain", action="store_true",
+                    help="print the formatted physical plan instead of running the job")
     args = ap.parse_args(argv)
 
     spark = build_session(args.master, f"amity-{args.job}")
@@ -162,6 +164,9 @@ def main(argv=None) -> int:
     if not hasattr(jobs, job) or job.startswith("_"):
         ap.error(f"unknown job {args.job}")
     df = _call(job, spark, base, args)
+    if args.explain:
+        df.explain("formatted")
+        return 0
     if not args.out:
         df.show(20, truncate=False)
         return 0

@@ -106,3 +106,8 @@ def test_friendships_by_state_from_text(spark, scratch):
     assert cli.main(["friendships-by-state", "--adjacency", adj, "--members", users, "--out", f"{scratch}/s"]) == 0
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/s").collect())
     assert got == [("NV", "TX", 1)]
+
+
+def test_explain_prints_the_plan(data_dir, capsys):
+    assert cli.main(["location-businesses", "--tables", f"{data_dir}/sf0.001", "--explain"]) == 0
+    assert "StringContains(full_address,Quillfield, CA)" in capsys.readouterr().out
