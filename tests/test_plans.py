@@ -26,10 +26,19 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", lazy_jobs())
+# Spark ML's ALS scores blocks of reviewer factors against blocks of business
+# factors with a Cartesian product when it ranks all businesses for a
+# reviewer; that one job is checked for Python evaluation only.
+CARTESIAN_BY_DESIGN = {"business_recommendations"}
+
+
+@pytest.mark.parametrize("name", lazy_jobs() + sorted(EAGER))
 def test_no_python_and_no_cartesian(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    bad_nodes = ["BatchEvalPython", "ArrowEvalPython"]
+    if name not in CARTESIAN_BY_DESIGN:
+        bad_nodes += ["CartesianProduct", "BroadcastNestedLoopJoin"]
+    for bad in bad_nodes:
         assert bad not in plan, f"{name}: {bad}"
 
 
