@@ -86,3 +86,13 @@ def test_keyed_table_round_trip(spark, data_dir, scratch):
     def key(r):
         return tuple((v is None, str(v)) for v in r)
     assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, df.collect()), key=key)
+
+
+def test_keyed_table_puts_each_key_in_one_file(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+    from amity.sources.tables import load_table
+    df = load_table(spark, f"{data_dir}/sf0.01", "reviews")
+    write_keyed_table(df, f"{scratch}/k", ["business_id"], partitions=4)
+    files_per_key = (spark.read.parquet(f"{scratch}/k").select("business_id", F.input_file_name().alias("f"))
+                     .groupBy("business_id").agg(F.count_distinct("f").alias("n")))
+    assert files_per_key.where("n > 1").count() == 0
