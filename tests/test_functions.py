@@ -9,6 +9,7 @@ def _one(spark, expr, value, schema="v string"):
 
 
 def test_id_tokens(spark):
+    # Made-up tokens, deliberately malformed, covering each rule.
     cases = {
         "12": 12, "00123": 123, " 7": 7, "8 ": 8, "": None, "x": None, "null": None, "-17": None,
         "12ab": None, "7.0": None, "0x1F": None, "١٢": None, "12345678901234567890123": None,
@@ -25,6 +26,7 @@ def test_valid_id_tokens_keeps_order_and_repeats(spark):
 
 
 def test_parse_rating(spark):
+    # Made-up rating texts, deliberately malformed, covering each rule.
     cases = {"4.0": 4.0, "5": 5.0, " 4.0": 4.0, "3.0 ": 3.0, "4.5": 4.5, "0.0": 0.0, "-1.0": -1.0,
              "x": None, "NaN": None, "inf": None, "": None, "４.０": None, "4.0::useful": 4.0,
              "+2": 2.0, "1e3": None, None: None}
