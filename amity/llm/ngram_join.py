@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm.components import components
-from amity.llm.tables import bitmap, in_bitmap, load, slices, stored, utf8
+from amity.llm.tables import bitmap, in_bitmap, load, ranges, slices, stored, utf8
 from amity.llm.words import BY_SPACE, grams, mixed, split_words
 
 SHINGLE = 5                 # words
@@ -80,13 +80,65 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     return out[0], out[1]
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+_POSTINGS = 2_000_000  # shingles that one task compares
+TASK_SHINGLES = 2_000_000    # shingles of the texts that one task joins
+_BITS = np.uint64(50)        # of a shingle's hash
+
+
+def shared_least(n):
+    """Shingles that a text of ``n`` (all positive) must share, at least: 3/4 of its own."""
+    return (3 * n + 3) // 4
+
+
+def matches(n):
+    """Matches required of a text's long prefix."""
+    return np.maximum(1, n // 8)
+
+
+def ignorable(n):
+    """Matches that a text can ignore and still meet every partner, which may have a quarter fewer shingles."""
+    return matches(shared_least(n)) - 1
+
+
+def shingle_sets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in ascending order, one text after the other, and their numbers."""
+    words = split_words(texts, BY_SPACE)
+    owner, n = words.owner(), np.diff(words.first)
+    hashed = grams(words.hashes, SHINGLE)
+    inside = owner[:len(hashed)] == owner[len(owner) - len(hashed):]
+    found, owners = [hashed[inside]], [owner[:len(hashed)][inside]]
+    for length in range(1, SHINGLE):  # short texts are one shingle
+        short = np.flatnonzero(n == length)
+        own = np.zeros(len(short), np.uint64)
+        for j in range(length):
+            own = mixed(own + words.hashes[words.first[short] + j])
+        found.append(own)
+        owners.append(short)
+    keys = np.sort((np.concatenate(owners).astype(np.uint64) << _BITS) | np.concatenate(found) >> (np.uint64(64) - _BITS))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+    sizes = np.bincount((keys >> _BITS).astype(np.int64), minlength=len(texts))
+    return keys & np.uint64((1 << int(_BITS)) - 1), sizes
+
+
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each set."""
+    ends = np.cumsum(sizes)
+    out = []
+    for salt in (0x51ED270B, 0xC2B2AE3D27D4EB4F):
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(salt)), dtype=np.uint64)])
+        out.append(mixed(total[ends] - total[ends - sizes]).view(np.int64))
+    return out[0], out[1]
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions from each start on, as many as its size."""
     ends = np.cumsum(sizes)
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-_POSTINGS = "bucket long, classes binary, sizes binary, counts binary, shingles binary"
+_COLUMNS = ["classes", "sizes", "counts", "shingles"]
+_POSTINGS = "bucket long, " + ", ".join(f"{c} binary" for c in _COLUMNS)
+_POSTINGS_SCHEMA = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in _COLUMNS)])
 
 
 def _deal(shingles: np.ndarray, owner: np.ndarray, classes: np.ndarray, sizes: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +156,7 @@ def _deal(shingles: np.ndarray, owner: np.ndarray, classes: np.ndarray, sizes: n
     if rows:
         columns = list(zip(*rows))
         yield pa.record_batch([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                              ["bucket", "classes", "sizes", "counts", "shingles"])
+                              schema=_POSTINGS_SCHEMA)
 
 
 def _gathered(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -128,40 +180,36 @@ def _candidates(documents: DataFrame, total: int) -> DataFrame:
                 classes, first = np.unique(signatures(shingles, sizes)[0], return_index=True)
                 starts, sizes = (np.cumsum(sizes) - sizes)[first], sizes[first]
                 length = np.where(sizes > 0, sizes - shared_least(sizes) + matches(sizes), 0)
-                yield from _deal(shingles[_ranges(starts, length)], np.repeat(np.arange(len(first)), length),
+                yield from _deal(shingles[ranges(starts, length)], np.repeat(np.arange(len(first)), length),
                                  classes, sizes, buckets)
 
     def shared(key: tuple, rows: pa.Table) -> pa.Table:
+        """Shingles that several classes have, dealt by class, with how many have each."""
         classes, sizes, shingle, number = _gathered(rows)
-        edges = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-        frequency = np.repeat(np.diff([*edges, len(shingle)]), np.diff([*edges, len(shingle)]))
-        keep = np.flatnonzero(frequency > 1)
-        keep = keep[np.argsort(number[keep], kind="stable")]
-        own, starts = np.unique(number[keep], return_index=True)
-        offsets = pa.array([*starts, len(keep)], pa.int32())
-        full = (shingle[keep] * np.uint64(buckets) + np.uint64(key[0].as_py())).astype(np.int64)
-        return pa.table({"class": pa.array(classes[own]), "size": pa.array(sizes[own].astype(np.int64)),
-                         "shingles": pa.ListArray.from_arrays(offsets, pa.array(full)),
-                         "frequencies": pa.ListArray.from_arrays(offsets, pa.array(frequency[keep].astype(np.int64)))})
-
-    found = (documents.select("text").mapInArrow(prefixes, _POSTINGS).groupBy("bucket")
-             .applyInArrow(shared, "class long, size long, shingles array<long>, frequencies array<long>"))
-    enough = F.floor(F.ceil(F.col("size") * 0.75) / 8)  # the same as ignorable() + 1, or 0 for 1
-    texts = stored(found.groupBy("class", "size").agg(
-        F.sum(F.size("shingles")).alias("n"), F.flatten(F.collect_list("shingles")).alias("shingles"),
-        F.flatten(F.collect_list("frequencies")).alias("frequencies")).where(F.col("n") >= enough).drop("n"), "candidates")
-    again = (texts.agg(F.sum(F.size("shingles"))).first()[0] or 0) // BUCKET_POSTINGS + 1
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sizes = b["size"].to_numpy()
-            kept = []
-            for shingles, frequencies, ignore in zip(b["shingles"], b["frequencies"], ignorable(sizes)):
-                own, often = shingles.values.to_numpy(), frequencies.values.to_numpy()
-                kept.append(own[np.lexsort((own, often))[:len(own) - ignore]].astype(np.uint64))
-            if kept:
-                yield from _deal(np.concatenate(kept), np.repeat(np.arange(len(kept)), [len(k) for k in kept]),
-                                 b["class"].to_numpy(), sizes, again)
+        count = np.diff(np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1], [True]])))
+        keep = np.repeat(count > 1, count)
+        own = classes[number[keep]]
+        part = own % buckets
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        columns = {"classes": own, "sizes": sizes[number[keep]],
+                   "frequencies": np.repeat(count, count)[keep].astype(np.uint32),
+                   "shingles": shingle[keep] * np.uint64(buckets) + np.uint64(key[0].as_py())}
+        cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(parts) else []
+        return pa.table({"part": pa.array(parts, pa.int64())} | {c: pa.array(cut(v), pa.binary()) for c, v in columns.items()})
+
+    def rarest(rows: pa.Table) -> pa.Table:
+        """Postings of classes with enough shared shingles, without the frequent ones that can be ignored."""
+        column = lambda c, kind: np.frombuffer(b"".join(rows[c].to_pylist()), kind)
+        shingle, sizes = column("shingles", np.uint64), column("sizes", np.uint32).astype(np.int64)
+        classes, number = np.unique(column("classes", np.int64), return_inverse=True)
+        order = np.lexsort((shingle, column("frequencies", np.uint32), number))
+        n = np.bincount(number)
+        first = np.cumsum(n) - n
+        sizes = sizes[order][first]
+        kept = np.maximum(0, n - ignorable(sizes))
+        return pa.Table.from_batches(_deal(shingle[order][ranges(first, kept)], np.repeat(np.arange(len(classes)), kept),
+                                           classes, sizes, buckets), _POSTINGS_SCHEMA)
 
     def connect(rows: pa.Table) -> pa.Table:
         classes, _, shingle, number = _gathered(rows)
@@ -176,7 +224,9 @@ def _candidates(documents: DataFrame, total: int) -> DataFrame:
                 return pa.table({"a": classes, "b": classes[label]})
             label = new
 
-    edges = texts.mapInArrow(rarest, _POSTINGS).groupBy("bucket").applyInArrow(connect, "a long, b long")
+    edges = (documents.select("text").mapInArrow(prefixes, _POSTINGS).groupBy("bucket")
+             .applyInArrow(shared, "part long, classes binary, sizes binary, frequencies binary, shingles binary")
+             .groupBy("part").applyInArrow(rarest, _POSTINGS).groupBy("bucket").applyInArrow(connect, "a long, b long"))
     return components(edges).select(F.col("node").alias("class"), F.col("root").alias("grp"))
 
 
@@ -203,7 +253,7 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             counts, read, need = np.zeros(len(sets), np.int64), 0, 1
             while True:
                 more = own[read:base + need]
-                others = posting[_ranges(first[more], frequency[more])]
+                others = posting[ranges(first[more], frequency[more])]
                 counts += np.bincount(others[waiting[others]], minlength=len(sets))
                 read = base + need
                 found = np.flatnonzero(counts >= need)
@@ -216,7 +266,7 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if not len(found):
                 continue
             marked[own] = True
-            common = np.add.reduceat(marked[codes[_ranges(starts[found], sizes[found])]].astype(np.int64),
+            common = np.add.reduceat(marked[codes[ranges(starts[found], sizes[found])]].astype(np.int64),
                                      np.cumsum(sizes[found]) - sizes[found])
             marked[own] = False
             near = found[100 * common >= 75 * (sizes[i] + sizes[found] - common)]

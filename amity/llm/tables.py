@@ -66,3 +66,9 @@ def bitmap(df: DataFrame, column: str) -> bytes:
 def in_bitmap(bits: bytes, hashes: np.ndarray) -> np.ndarray:
     slot = hashes.astype(np.uint64) >> np.uint64(64 - BITMAP_BITS)
     return (np.frombuffer(bits, np.uint8)[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions from each start on, as many as its size."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)

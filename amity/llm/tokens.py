@@ -9,6 +9,7 @@ remembers the ids of pieces it has met.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 
 import numpy as np
@@ -16,8 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from amity.llm.tables import ranges
+
 #: Remembered pieces; beyond them a worker starts afresh, to bound its memory.
-MEMORY = 1_000_000
+MEMORY = 1_500_000
+#: Bytes of text to encode at once: the more, the fewer pieces to look up for each.
+AT_ONCE = 12_000_000
 #: A Latin word, punctuation after it, and the first word of the next line.
 _PARTS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%$*#&|]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+))?")
 
@@ -26,45 +31,72 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the number of each piece
+        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
 
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        parts = [[y for y in m.groups() if y] if (m := _PARTS.fullmatch(x)) else [x] for x in pieces]
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
         if len(self.known) > MEMORY:
-            self.known.clear()
+            self._forget()
         known = self.known
-        new = list({y for x in parts for y in x if y not in known})
-        known.update(zip(new, self._encode(new)))
-        return [known[x[0]] if len(x) == 1 else b"".join([known[y] for y in x]) for x in parts]
+        numbers = list(map(known.get, pieces))
+        missing = [i for i, number in enumerate(numbers) if number is None]
+        new = [pieces[i] for i in missing]
+        parts = [[y for y in m.groups() if y] if (m := _PARTS.fullmatch(x)) else [x] for x in new]
+        single = list({y for x in parts for y in x if y not in known})
+        self._remember(single, *self._encode(single))
+        # What has several parts gets the ids of all of them.
+        joint = {x: own for x, own in zip(new, parts) if len(own) > 1}
+        if joint:
+            each = np.array([known[y] for own in joint.values() for y in own])
+            first = np.cumsum([0, *(len(own) for own in joint.values())])[:-1]
+            self._remember(list(joint), self.ids[ranges(self.starts[each], self.sizes[each])],
+                           np.add.reduceat(self.sizes[each], first))
+        for i in missing:
+            numbers[i] = known[pieces[i]]
+        return np.array(numbers, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text; null is empty."""
         texts = pc.fill_null(texts, "")
+        if self.lower:  # fewer pieces to remember
+            texts = pc.ascii_lower(texts)
         # A run of spaces belongs together, so such texts are encoded whole.
-        whole = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))
-        plain = texts if not len(whole) else pc.if_else(pc.match_substring(texts, "  "), "", texts)
-        lists = pc.split_pattern(plain, " ")
+        spaced = pc.match_substring(texts, "  ")
+        whole = np.flatnonzero(spaced.to_numpy(zero_copy_only=False))
+        lists = pc.split_pattern(pc.if_else(spaced, "", texts) if len(whole) else texts, " ")
         first = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
         distinct = words.dictionary.to_pylist()
         # The first piece of a text has no space before it.
-        heads: dict[int, int] = {}
-        codes[first] = [heads.setdefault(c, len(distinct) + len(heads)) for c in codes[first].tolist()]
-        ids = self._pieces([" " + x for x in distinct] + [distinct[c] for c in heads])
-        ids += self._encode(texts.take(pa.array(whole)).to_pylist()) if len(whole) else []
-        codes[first[whole]] = len(ids) - len(whole) + np.arange(len(whole))
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        starts = np.cumsum(sizes) - sizes
+        heads, own = np.unique(codes[first], return_inverse=True)
+        codes[first] = len(distinct) + own
+        numbers = self._numbers([" " + x for x in distinct] + [distinct[c] for c in heads])
+        ids, starts, sizes = self.ids, self.starts, self.sizes
+        codes = numbers[codes]
+        if len(whole):
+            more, counts = self._encode(texts.take(pa.array(whole)).to_pylist())
+            codes[first[whole]] = len(starts) + np.arange(len(whole))
+            starts = np.concatenate([starts, len(ids) + np.cumsum(counts) - counts])
+            ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, counts])
         lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        at = np.repeat(starts[codes] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
         counts = np.add.reduceat(lengths, first) if len(first) else np.empty(0, np.int64)
-        return np.frombuffer(b"".join(ids), np.uint32)[at], counts
+        return ids[ranges(starts[codes], lengths)], counts
 
 
 @functools.cache
