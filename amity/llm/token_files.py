@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amity.llm.tables import load, slices, stored
-from amity.llm.tokens import encoder, with_end
+from amity.llm.tokens import AT_ONCE, encoder, with_end
 from amity.session import work_path
 
 MAGIC = b"TOKBITS1"
@@ -121,7 +121,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str) -> Data
         width = max(1, (tokens.tokenizer.get_vocab_size() - 1).bit_length())
         doc_ids, counts, ids = [], [], []
         for whole in batches:
-            for b in slices(whole, "text"):
+            for b in slices(whole, "text", AT_ONCE):
                 some, n = with_end(*tokens.encode(b["text"]))
                 ids.append(some.astype(np.uint16) if width <= 16 else some)
                 counts.append(n)

@@ -1,16 +1,14 @@
-"""Token ids of many texts, encoding each distinct word once per Python worker.
+"""Token ids of many texts, encoding each distinct piece once per Python worker.
 
-Both kinds of vocabulary used here split a text into words before anything
-else, and never join a word with what stands before its leading space.  So a
-text's ids are the ids of its space-separated pieces in a row, and a worker
-remembers the ids of pieces it has met.
+Both kinds of vocabulary used here split a text into words and marks before
+anything else.  So a text's ids are the ids of its pieces in a row, if it is only
+cut where the vocabularies also cut, and a worker remembers the pieces it has met.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +21,9 @@ from amity.llm.tables import ranges
 MEMORY = 1_500_000
 #: Bytes of text to encode at once: the more, the fewer pieces to look up for each.
 AT_ONCE = 12_000_000
-#: A Latin word, punctuation after it, and the first word of the next line.
-_PARTS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%$*#&|]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+))?")
+#: Where a full stop or comma may not stand by itself, or white space belongs together.
+_JOINED = r"\s\s|[^\pL\pN][.,]|[.,][^\pL\pN\s]"
+_CUT = "\x1f"
 
 
 class Encoder:
@@ -52,22 +51,12 @@ class Encoder:
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         if len(self.known) > MEMORY:
             self._forget()
-        known = self.known
-        numbers = list(map(known.get, pieces))
-        missing = [i for i, number in enumerate(numbers) if number is None]
-        new = [pieces[i] for i in missing]
-        parts = [[y for y in m.groups() if y] if (m := _PARTS.fullmatch(x)) else [x] for x in new]
-        single = list({y for x in parts for y in x if y not in known})
-        self._remember(single, *self._encode(single))
-        # What has several parts gets the ids of all of them.
-        joint = {x: own for x, own in zip(new, parts) if len(own) > 1}
-        if joint:
-            each = np.array([known[y] for own in joint.values() for y in own])
-            first = np.cumsum([0, *(len(own) for own in joint.values())])[:-1]
-            self._remember(list(joint), self.ids[ranges(self.starts[each], self.sizes[each])],
-                           np.add.reduceat(self.sizes[each], first))
-        for i in missing:
-            numbers[i] = known[pieces[i]]
+        numbers = list(map(self.known.get, pieces))
+        new = [i for i, number in enumerate(numbers) if number is None]
+        for i, number in zip(new, range(len(self.known), len(self.known) + len(new))):
+            numbers[i] = number
+        texts = [pieces[i] for i in new]
+        self._remember(texts, *self._encode(texts))
         return np.array(numbers, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,20 +64,18 @@ class Encoder:
         texts = pc.fill_null(texts, "")
         if self.lower:  # fewer pieces to remember
             texts = pc.ascii_lower(texts)
+        cut = pc.replace_substring(texts, " ", _CUT + " ")
+        marks = pc.replace_substring(pc.replace_substring(cut, ",", _CUT + ","), ".", _CUT + ".")
+        marks = pc.replace_substring(marks, "\n", _CUT + "\n" + _CUT)
+        cut = pc.if_else(pc.match_substring_regex(texts, _JOINED), cut, marks)
         # A run of spaces belongs together, so such texts are encoded whole.
-        spaced = pc.match_substring(texts, "  ")
+        spaced = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, _CUT))
         whole = np.flatnonzero(spaced.to_numpy(zero_copy_only=False))
-        lists = pc.split_pattern(pc.if_else(spaced, "", texts) if len(whole) else texts, " ")
+        lists = pc.split_pattern(pc.if_else(spaced, "", cut), _CUT)
         first = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
-        codes = words.indices.to_numpy().astype(np.int64)
-        distinct = words.dictionary.to_pylist()
-        # The first piece of a text has no space before it.
-        heads, own = np.unique(codes[first], return_inverse=True)
-        codes[first] = len(distinct) + own
-        numbers = self._numbers([" " + x for x in distinct] + [distinct[c] for c in heads])
+        codes = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
         ids, starts, sizes = self.ids, self.starts, self.sizes
-        codes = numbers[codes]
         if len(whole):
             more, counts = self._encode(texts.take(pa.array(whole)).to_pylist())
             codes[first[whole]] = len(starts) + np.arange(len(whole))

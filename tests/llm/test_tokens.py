@@ -17,7 +17,7 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a b", "a  b", "a   b  ", "\n", "a\nb", "a \n b", "re.\nTo the", "don't I'll 'tis x's",
        "É.\n\nÀ  b", "tab\t tab", "<|endoftext|> <|startoftext|> a", "x²y 12345 ½", "Σας ΟΔΟΣ", "é ́e", "ﬁ Ⅷ", "  a b",
-       "a,b;c!! d%%% e### f&&& |", "日本語 テキスト", "😀 a😀b", "\x00\x01 a", "İstanbul", "word " * 3000, "x" * 5000]
+       "a,b;c!! d%%% e### f&&& |", "日本語 テキスト", "😀 a😀b", "\x00\x01 a", "İstanbul", "a .b ,c", "1.5,6 a.b", "...,", "é,", "a\x1fb", ".a", "a.\n", "\n.a", "x'.s", "word " * 3000, "x" * 5000]
 
 
 @functools.cache
@@ -33,7 +33,7 @@ def plain(path, text):
 
 def texts():
     r = random.Random(5)
-    parts = ["the", "Of", " ", "  ", "\n", ".", ",", "'s", "é", "12", "<|", "–", "\t", "!?", "ing", "\r\n"]
+    parts = ["the", "Of", " ", "  ", "\n", ".", ",", "'s", "é", "12", "<|", "–", "\t", "!?", "ing", "\r\n", "\u0301", "\xa0", "²"]
     return ODD + ["".join(r.choice(parts) for _ in range(r.randint(1, 40))) for _ in range(400)]
 
 
