@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from amity.llm.tables import load, slices, stored, utf8
 from amity.llm.words import BY_LETTERS, Words, split_words
 
-SAMPLE_ROWS = 20_000  # labelled texts that the classifier is fitted on, at most
+SAMPLE_ROWS = 12_000  # labelled texts that the classifier is fitted on, at most
 FEATURES = 1 << 20
 SWAP_PENALTY = 10.0
 
@@ -68,7 +68,7 @@ class Classifier:
 
 
 def fit(labels: np.ndarray, pairs: np.ndarray, swapped: np.ndarray, steps: int = 150) -> Classifier:
-    """``pairs`` and ``swapped``: features of each text as it is and with its group mentions swapped."""
+    """``pairs``: features of each text; ``swapped``: with group mentions swapped, of the texts that have any."""
     n, positive = len(labels), labels.sum()
     weights = np.zeros(FEATURES)
     if not n or positive in (0, n):  # nothing to tell apart
@@ -84,6 +84,7 @@ def fit(labels: np.ndarray, pairs: np.ndarray, swapped: np.ndarray, steps: int =
         keep = telling[pairs % FEATURES]
         return pairs[keep] // FEATURES, column[pairs[keep] % FEATURES]
     (row, col), (row2, col2) = chosen(pairs), chosen(swapped)
+    mentions = np.bincount(swapped // FEATURES, minlength=n) > 0
     w, bias, size = np.zeros(int(telling.sum())), 0.0, int(telling.sum())
     importance = np.where(labels == 1, n / positive, n / (n - positive)) / 2  # both labels weigh the same
     first, second = np.zeros(size + 1), np.zeros(size + 1)
@@ -91,7 +92,7 @@ def fit(labels: np.ndarray, pairs: np.ndarray, swapped: np.ndarray, steps: int =
         total = np.bincount(row, w[col], n)
         miss = 1 / (1 + np.exp(-np.clip(total + bias, -30, 30))) - labels
         miss *= importance
-        change = total - np.bincount(row2, w[col2], n)
+        change = np.where(mentions, total - np.bincount(row2, w[col2], n), 0)
         slope = (np.bincount(col, miss[row], size) / n + 1e-4 * w
                  + SWAP_PENALTY * (np.bincount(col, change[row], size) - np.bincount(col2, change[row2], size)) / n)
         slope = np.append(slope, miss.mean())
@@ -107,16 +108,20 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     chosen = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, own, other = _swaps()
+        terms, _, other = _swaps()
         for whole in batches:
             for b in slices(whole, "text"):
                 words = split_words(utf8(b["text"]), BY_LETTERS)
                 plain = _features(words)
                 at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-                swapped = np.where(terms[at] == words.hashes, other[:, at], plain)
-                columns = [pa.array([np.unique(f[:, i:j]) for i, j in zip(words.first, words.first[1:])], pa.list_(pa.int32()))
-                           for f in (plain, swapped)]
-                yield pa.record_batch([b["toxic"].cast(pa.int32()), *columns], ["toxic", "plain", "swapped"])
+                mention = terms[at] == words.hashes
+                swapped = np.where(mention, other[:, at], plain)
+                texts = list(zip(words.first, words.first[1:]))
+                yield pa.record_batch({
+                    "toxic": b["toxic"].cast(pa.int32()),
+                    "plain": pa.array([np.unique(plain[:, i:j]) for i, j in texts], pa.list_(pa.int32())),
+                    "swapped": pa.array([np.unique(swapped[:, i:j]) if mention[i:j].any() else [] for i, j in texts],
+                                        pa.list_(pa.int32()))})
     # The sample's size is bounded, so its ids can go to every task.
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
             .mapInArrow(features, "toxic int, plain array<int>, swapped array<int>").toArrow())

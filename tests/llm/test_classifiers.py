@@ -46,9 +46,12 @@ def test_swap_penalty_clears_group_mentions(monkeypatch):
     terms, _, other = toxicity._swaps()
     plain = toxicity._features(words)
     at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-    swapped = np.where(terms[at] == words.hashes, other[:, at], plain)
+    mention = terms[at] == words.hashes
+    swapped = np.where(mention, other[:, at], plain)[:, np.isin(words.owner(), words.owner()[mention])]
     labels = np.array([t for _, _, t, _ in rows], float)
-    pairs = [toxicity._pairs(np.broadcast_to(words.owner(), f.shape), f) for f in (plain, swapped)]
+    owner = words.owner()
+    pairs = [toxicity._pairs(np.broadcast_to(o, f.shape), f)
+             for o, f in ((owner, plain), (owner[np.isin(owner, owner[mention])], swapped))]
     neutral = [b"women lead the new team", b"men lead the new team"]
     fair = toxicity.fit(labels, *pairs).score(neutral)
     monkeypatch.setattr(toxicity, "SWAP_PENALTY", 0.0)
