@@ -27,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1_900_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of up to 10,000 rows whose ``column`` holds about ``limit`` bytes, to bound working memory."""
     if batch.num_rows == 0:
         return
