@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from amity.llm.tables import ranges
 
 #: Remembered pieces; beyond them a worker starts afresh, to bound its memory.
-MEMORY = 500_000
+MEMORY = 800_000
 #: Bytes of text to encode at once: the more, the fewer pieces to look up for each.
-AT_ONCE = 8_000_000
+AT_ONCE = 4_000_000
 #: Where a full stop or comma may not stand by itself, or white space belongs together.
 _JOINED = r"\s\s|[^\pL\pN][.,]|[.,][^\pL\pN\s]"
 _CUT = "\x1f"
