@@ -25,9 +25,10 @@ def rating_field(stars) -> Column:
 
 
 def parse_number(text) -> Column:
-    """DOUBLE value of a decimal-number text, NULL when it is not one."""
+    """DOUBLE value of a decimal-number text, NULL when it is not one or beyond what a DOUBLE holds."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(RATING_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(RATING_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_rating(stars) -> Column:

@@ -142,6 +142,11 @@ def top_pairs_with_profiles(spark, base, k: int = 10):
     return profiles.top_pairs_with_profiles(_t(spark, base, "friend_lists"), _t(spark, base, "members"), k, "inner")
 
 
+def top_pairs_with_profiles_lenient(spark, base, k: int = 10):
+    return profiles.top_pairs_with_profiles(_t(spark, base, "friend_lists"), _t(spark, base, "members"), k, "inner",
+                                            strict=False)
+
+
 def top_pairs_with_profiles_left(spark, base, k: int = 10):
     return profiles.top_pairs_with_profiles(_t(spark, base, "friend_lists"), _t(spark, base, "members"), k, "left")
 
