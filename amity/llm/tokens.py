@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from amity.llm.tables import ranges
 
-#: Remembered pieces; beyond them a worker starts afresh, to bound its memory.
-MEMORY = 800_000
+#: Remembered pieces; beyond them a worker keeps the half it met most often, to bound its memory.
+MEMORY = 1_200_000
 #: Bytes of text to encode at once: the more, the fewer pieces to look up for each.
 AT_ONCE = 4_000_000
 #: Where a full stop or comma may not stand by itself, or white space belongs together.
@@ -32,17 +32,23 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}  # the number of each piece
         self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.met = np.empty(0, np.int32)  # in how many runs of text each piece occurred
+
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self.met, kind="stable")[:MEMORY // 2])
+        pieces = list(self.known)
+        self.known = {pieces[i]: number for number, i in enumerate(kept.tolist())}
+        self.ids, self.sizes = self.ids[ranges(self.starts[kept], self.sizes[kept])], self.sizes[kept]
+        self.starts, self.met = np.cumsum(self.sizes) - self.sizes, self.met[kept] // 2
 
     def _remember(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, ids])
+        self.met = np.concatenate([self.met, np.zeros(len(sizes), np.int32)])
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,7 +63,9 @@ class Encoder:
             numbers[i] = number
         texts = [pieces[i] for i in new]
         self._remember(texts, *self._encode(texts))
-        return np.array(numbers, np.int64)
+        out = np.array(numbers, np.int64)
+        self.met[out] += 1  # each piece is given once
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text; null is empty."""

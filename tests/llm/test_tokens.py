@@ -47,6 +47,14 @@ def test_pieces_give_the_ids_of_whole_texts(path):
             assert own.tolist() == plain(path, text), repr(text)
 
 
+def test_forgetting_rare_pieces_keeps_ids_right(monkeypatch):
+    monkeypatch.setattr("amity.llm.tokens.MEMORY", 30)
+    encoder = Encoder(BYTES)
+    for text in texts() * 2:
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == plain(BYTES, text), repr(text)
+        assert len(encoder.known) == len(encoder.met) == len(encoder.starts) == len(encoder.sizes)
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
 def test_bit_fields_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1000, dtype=np.uint32)
