@@ -15,6 +15,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from amity.session import work_path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for plans that refer to it twice."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class RoundTables:
     """Write round states under one fresh folder; keep only the live ones."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.operators.iteration import written
+
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``value``, 1 for the highest.
@@ -14,13 +16,14 @@ def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank", partition
     is numbered locally, and each range is shifted by the number of values
     in the ranges before it (a table with one row per range).  Work and
     memory per task stay bounded by the range size; only the distinct
-    values are shuffled, then joined back on the value.
+    values are shuffled, then joined back on the value.  The ranges are
+    written once, so numbers and shifts always come from the same ranges.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = (df.select(value).where(F.col(value).isNotNull()).distinct()
-              .repartitionByRange(n, F.desc(value))
-              .withColumn("_part", F.spark_partition_id()))
+    values = written(df.select(value).where(F.col(value).isNotNull()).distinct()
+                     .repartitionByRange(n, F.desc(value))
+                     .withColumn("_part", F.spark_partition_id()), "rank-ranges")
     local = values.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.desc(value))))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -40,12 +43,13 @@ def position_within_groups(df: DataFrame, group: list[str], order: list, pos_col
     ``order`` must make rows of a group distinct.  Rows are range-partitioned
     on (group, order), numbered inside each (partition, group), and shifted
     by the sizes of the same group's pieces in earlier partitions, so a
-    group larger than any task is numbered by many tasks together.
+    group larger than any task is numbered by many tasks together.  The
+    partitions are written once, as in :func:`dense_rank_desc`.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-             .withColumn("_part", F.spark_partition_id()))
+    parts = written(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+                    .withColumn("_part", F.spark_partition_id()), "position-ranges")
     local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)))
     sizes = local.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per (group, partition piece): small, so a window per group is cheap.

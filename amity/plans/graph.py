@@ -351,7 +351,7 @@ def one_sided_friendships(friend_lists: DataFrame) -> DataFrame:
     """``user_id, friend_id``: listed friends with a row of their own who do not list back."""
     g = FriendGraph(friend_lists)
     listed = g.listed
-    has_row = g.users.select(F.col("user_id").alias("friend_id"))
+    has_row = friend_lists.select(F.col("user_id").alias("friend_id"))
     back = listed.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
     return (listed.join(has_row, "friend_id", "left_semi")
             .join(back, ["user_id", "friend_id"], "left_anti")

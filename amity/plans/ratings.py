@@ -90,7 +90,7 @@ def directory_rows_of(businesses: DataFrame, chosen: DataFrame, row_bound: int)
 def top_rated_location_businesses(businesses: DataFrame, reviews: DataFrame, needle: str,
                                   k: int = 10) -> DataFrame:
     """``rank, business_id, rated_reviews, avg_rating`` among businesses whose address contains ``needle``."""
-    ids = filter_contains(businesses, "full_address", needle).select("business_id").distinct()
+    ids = filter_contains(businesses, "full_address", needle).select("business_id")
     means = (rated_reviews(reviews).join(ids, "business_id", "left_semi")
              .groupBy("business_id")
              .agg(F.count(F.lit(1)).alias("rated_reviews"), F.avg("rating").alias("avg_rating")))
