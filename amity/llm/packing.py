@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm.tables import load, slices, stored
-from amity.llm.tokens import AT_ONCE, encoder, with_end
+from amity.llm.tokens import AT_ONCE, Encoder, with_end
 
 LENGTH = 2048       # tokens in a sequence
 BLOCK = 6000        # pieces that one island packs
@@ -163,9 +163,10 @@ def assign(pieces: DataFrame, capacity: int = LENGTH, block: int = BLOCK) -> Dat
 def token_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """The token ids of each document and an end id, cut into pieces of at most ``length``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = Encoder(tokenizer)
         for whole in batches:
             for b in slices(whole, "text", AT_ONCE):
-                ids, counts = with_end(*encoder(tokenizer).encode(b["text"]))
+                ids, counts = with_end(*tokens.encode(b["text"]))
                 first = np.cumsum(counts) - counts
                 rows = [(doc, at // length, at, min(length, n - at), zlib.crc32(ids[a + at:a + min(n, at + length)].tobytes()))
                         for doc, a, n in zip(b["doc_id"].to_pylist(), first.tolist(), counts.tolist())

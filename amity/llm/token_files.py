@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amity.llm.tables import load, slices, stored
-from amity.llm.tokens import AT_ONCE, encoder, with_end
+from amity.llm.tokens import AT_ONCE, Encoder, with_end
 from amity.session import work_path
 
 MAGIC = b"TOKBITS1"
@@ -117,7 +117,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str) -> Data
     ``doc_id`` are all written, next to each other.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = Encoder(tokenizer)
         width = max(1, (tokens.tokenizer.get_vocab_size() - 1).bit_length())
         doc_ids, counts, ids = [], [], []
         for whole in batches:

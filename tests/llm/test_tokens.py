@@ -17,7 +17,7 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a b", "a  b", "a   b  ", "\n", "a\nb", "a \n b", "re.\nTo the", "don't I'll 'tis x's",
        "É.\n\nÀ  b", "tab\t tab", "<|endoftext|> <|startoftext|> a", "x²y 12345 ½", "Σας ΟΔΟΣ", "é ́e", "ﬁ Ⅷ", "  a b",
-       "a,b;c!! d%%% e### f&&& |", "日本語 テキスト", "😀 a😀b", "\x00\x01 a", "İstanbul", "a .b ,c", "1.5,6 a.b", "...,", "é,", "a\x1fb", ".a", "a.\n", "\n.a", "x'.s", "word " * 3000, "x" * 5000]
+       "a,b;c!! d%%% e### f&&& |", "日本語 テキスト", "😀 a😀b", "\x00\x01 a", "İstanbul", "a .b ,c", "1.5,6 a.b", "...,", "é,", "a\x1fb", ".a", "a.\n", "\n.a", "x'.s", "Über Ärger ÀÈ Ñandú ßa ×÷ ÿ", "word " * 3000, "x" * 5000]
 
 
 @functools.cache
@@ -47,12 +47,12 @@ def test_pieces_give_the_ids_of_whole_texts(path):
             assert own.tolist() == plain(path, text), repr(text)
 
 
-def test_forgetting_rare_pieces_keeps_ids_right(monkeypatch):
+def test_forgetting_pieces_keeps_ids_right(monkeypatch):
     monkeypatch.setattr("amity.llm.tokens.MEMORY", 30)
     encoder = Encoder(BYTES)
     for text in texts() * 2:
         assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == plain(BYTES, text), repr(text)
-        assert len(encoder.known) == len(encoder.met) == len(encoder.starts) == len(encoder.sizes)
+        assert len(encoder.known) == len(encoder.starts) == len(encoder.sizes)
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
