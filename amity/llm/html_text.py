@@ -28,13 +28,20 @@ SLICE_PAGES = 2000  # pages of one host that are sorted together
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg|iframe|object|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-#: Names of page parts that aren't the article, as sites write them in class and id.
-_PART = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|sidebar|menu|nav(?:igation|bar)?|breadcrumbs?|"
-    r"footer|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|login|comments?|disqus|respond|replies|"
-    r"related|share|sharing|social|widget|complementary|contentinfo)(?![a-z])", re.I)
-_SITE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_A-Za-z]+")
+#: Page parts that aren't the article, by the words that sites use in class and id.
+_PARTS = set("ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored sponsors promo promos promotion "
+             "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent notice notices popup modal "
+             "newsletter subscribe signup login comment comments disqus respond replies related share sharing social widget "
+             "widgets complementary contentinfo".split())
+_COMMENTS = {"comment", "comments", "replies", "respond"}
+_SITE_HEADER = {"header", "masthead"}
+#: Words that may stand beside these without changing what the name means.
+_NEUTRAL = set("area bar block body box button buttons container global group icons inner item items links list main media "
+               "panel post posts articles stories primary secondary section site slot top unit wrap wrapper".split())
+#: Tags that hold the text itself: their names say what it is about or how it looks.
+_TEXT = {"html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _DROPPED = {"nav", "footer", "aside", "form", "dialog", "menu"}
 _BLOCKS = set("address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer "
               "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -76,26 +83,31 @@ def blocks(page: str) -> list[tuple[int, str]]:
             elif not dropped and open_tags.get(name):
                 open_tags[name] -= 1
             continue
-        if dropped and name in _CONTAINERS and not any(open_tags.values()):
+        if dropped and name in _CONTAINERS and not any(open_tags.values()) and not _named(m[4], _COMMENTS):
             dropped = ""  # a part that was never closed doesn't take the article with it
         if dropped:
             depth += name == dropped
         elif name in _VOID or m[4].endswith("/"):
             pass
-        elif name in _CONTAINERS and not _part(m[4]):
+        elif name in _CONTAINERS:
             open_tags[name] += 1
-        elif name in _DROPPED or _part(m[4]) or not open_tags["article"] and (
-                name == "header" or any(_SITE_HEADER.search(x) for x in _NAMES.findall(m[4]))):
-            if name not in ("html", "body"):
-                close()
-                dropped, depth = name, 1
+        elif name in _DROPPED or name not in _TEXT and _named(m[4], _PARTS) or not any(open_tags.values()) and (
+                name == "header" or name not in _TEXT and _named(m[4], _SITE_HEADER)):
+            close()
+            dropped, depth = name, 1
     parts.append(page[last:])
     close()
     return out
 
 
-def _part(attributes: str) -> bool:
-    return bool(attributes) and any(_PART.search(x) for x in _NAMES.findall(attributes))
+def _named(attributes: str, words: set[str]) -> bool:
+    """Whether a whole class, id or role is made of ``words``, as ``ad-box`` is of ``ad``, but ``share-price`` not of ``share``."""
+    for value in _NAMES.findall(attributes) if attributes else ():
+        for name in value.strip("\"'").split():
+            own = {w.lower() for w in _WORD.findall(name)}
+            if own & words and own <= words | _PARTS | _NEUTRAL:
+                return True
+    return False
 
 
 def marked_text(page: str) -> str | None:

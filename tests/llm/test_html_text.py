@@ -20,6 +20,15 @@ def test_article_without_its_surroundings():
     assert marked_text("<article><p>unclosed \" quote <a href=\"x>y</a></article>").startswith("unclosed")
 
 
+def test_names_that_only_contain_a_part_keep_their_text():
+    assert marked_text("<article class='hentry category-social'><p>a</p></article><p>b</p>") == "a"
+    assert marked_text("<main class='has-sidebar'><header><h1>t</h1></header><p>a</p></main>") == "t\na"
+    assert marked_text("<article><h2 id='related-work'>a</h2><p class='share-price'>b</p><h3 class=related>c</h3>"
+                       "<div class='no-ads'>d</div><div class='text socialAds'>e</div><div data-id='ad'>f</div></article>") == "a\nb\nc\nd\nf"
+    readers = "<ol class='comment-list'><li><article class='comment-body'>Reader</article></li></ol>"
+    assert marked_text(f"<article>a</article>{readers}") == "a"
+
+
 def test_repeated_runs():
     shared = "home about us contact imprint and legal"
     pages = [[shared, f"page {i} says own words number {i}"] for i in range(4)] + [["home about", "alone here"]]
