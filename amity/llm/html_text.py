@@ -1,11 +1,10 @@
-"""Main text of web pages, with site boilerplate found by suffix sorting a host's pages.
+"""Main text of web pages, without what the pages of a site repeat.
 
 Markup decides where it can: text inside a page's article stays even if other
 pages repeat it, and menus, forms and the like go.  Pages that don't mark their
-article leave blocks undecided.  For these, the word streams of everything
-outside articles are laid end to end for each host and sorted by suffix; runs
-of words that distinct pages share are boilerplate, and what only one page says
-is its text.
+article leave blocks undecided.  For these, runs of words are hashed and counted
+over all pages of the host; runs that pages with different contents share are
+boilerplate, and the rest is the page's text.
 """
 
 from __future__ import annotations
@@ -19,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm.tables import load, stored
+from amity.llm.tables import load, slices, stored, utf8
+from amity.llm.words import BY_SPACE, grams, split_words
 
-RUN = 6             # words and block ends in the shortest repeated run
-LEAST_PAGES = 3     # distinct pages that make a run boilerplate
-SLICE_PAGES = 2000  # pages of one host that are sorted together
+BLOCKS_RUN = 6      # words in the shortest run of whole blocks that can be boilerplate
+RUN = 20            # words in the shortest run that can be boilerplate wherever it starts
+LEAST_PAGES = 3     # different contents that make a run boilerplate
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg|iframe|object|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -31,8 +31,8 @@ _TAG = re.compile(
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_A-Za-z]+")
 #: Page parts that aren't the article, by the words that sites use in class and id.
-_PARTS = set("ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored sponsors promo promos promotion "
-             "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent notice notices popup modal "
+_PARTS = set("ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored sponsors promo promos "
+             "promotion sidebar menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent notice notices popup modal "
              "newsletter subscribe signup login comment comments disqus respond replies related share sharing social widget "
              "widgets complementary contentinfo".split())
 _COMMENTS = {"comment", "comments", "replies", "respond"}
@@ -110,85 +110,88 @@ def _named(attributes: str, words: set[str]) -> bool:
     return False
 
 
-def marked_text(page: str) -> str | None:
-    """The text of the page's article, or none if the page doesn't mark one."""
+def parted(page: str) -> tuple[int, str, str]:
+    """The level of the page's text, the text, and what else is outside articles; blocks are lines."""
     found = blocks(page)
     best = max((level for level, _ in found), default=0)
-    return "\n".join(text for level, text in found if level == best) if best > 0 else None if found else ""
-
-
-def repeated(pages: list[list[str]], run: int = RUN, least_pages: int = LEAST_PAGES) -> list[list[np.ndarray]]:
-    """For each block of each page, which of its words lie in a run that ``least_pages`` pages share."""
-    codes: dict[str, int] = {}
-    stream, owner = [], []
-    for i, page in enumerate(pages):
-        for text in page:
-            words = [codes.setdefault(w, len(codes) + 1) for w in text.split()]
-            stream += [*words, 0]  # 0 ends a block
-            owner += [i] * (len(words) + 1)
-        stream.append(-1 - i)  # ends a page, unlike any other
-        owner.append(i)
-    n = len(stream)
-    rank = np.unique(np.array(stream, np.int64), return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while length < run:  # suffixes sorted by their first words, twice as many each time
-        step = min(length, run - length)
-        ahead = np.full(n, -1, np.int64)
-        ahead[:n - step] = rank[step:]
-        rank = np.unique(rank * (n + 1) + ahead + 1, return_inverse=True)[1].astype(np.int64)
-        length += step
-    pairs = np.unique(rank * (len(pages) + 1) + np.array(owner, np.int64))
-    shared = np.bincount(pairs // (len(pages) + 1), minlength=n) >= least_pages
-    starts = shared[rank].astype(np.int64)
-    edge = np.zeros(n + run + 1, np.int64)
-    edge[:n] += starts
-    edge[run:run + n] -= starts
-    covered = np.cumsum(edge)[:n] > 0
-    out, at = [], 0
-    for page in pages:
-        own = []
-        for text in page:
-            size = len(text.split())
-            own.append(covered[at:at + size])
-            at += size + 1
-        at += 1
-        out.append(own)
-    return out
+    return (best, "\n".join(text for level, text in found if level == max(best, 0)),
+            "\n".join(text for level, text in found if level < max(best, 0)))
 
 
-def _undecided(pages: DataFrame) -> DataFrame:
-    """``key, text`` of pages without a marked article."""
-    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = [blocks(x or "") for x in b["html"].to_pylist()]
-            marked = [any(level > 0 for level, _ in x) for x in found]
-            yield pa.record_batch({
-                "key": b["key"], "host": b["host"], "open": pa.array([not x for x in marked], pa.bool_()),
-                "levels": pa.array([[level for level, _ in x if level <= 0] for x in found], pa.list_(pa.int32())),
-                "texts": pa.array([[text for level, text in x if level <= 0] for x in found], pa.list_(pa.string()))})
-
-    def sort(rows: pa.Table) -> pa.Table:
-        keys, texts = [], []
-        pages = rows["texts"].to_pylist()
-        is_open = rows["open"].to_pylist()
-        if any(is_open):
-            for key, wanted, levels, page, cover in zip(rows["key"].to_pylist(), is_open, rows["levels"].to_pylist(), pages,
-                                                        repeated(pages)):
-                if wanted:
-                    kept = [" ".join([w for w, c in zip(text.split(), own) if not c])
-                            for level, text, own in zip(levels, page, cover) if level == 0]
-                    keys.append(key)
-                    texts.append("\n".join(x for x in kept if x))
-        return pa.table({"key": pa.array(keys, pa.int64()), "text": pa.array(texts, pa.string())})
-
-    found = stored(pages.mapInArrow(
-        outside, "key long, host string, open boolean, levels array<int>, texts array<string>"), "outside-articles")
-    large = stored(found.groupBy("host").count().where(F.col("count") > SLICE_PAGES), "large-hosts")
-    # A large host is dealt into slices, each with pages enough to show what repeats.
-    slices = F.ceil(F.coalesce("count", F.lit(1)) / SLICE_PAGES)
-    dealt = found.join(large, "host", "left").withColumn("slice", F.pmod(F.xxhash64("key"), slices))
-    return (dealt.select("host", "slice", "key", "open", "levels", "texts").groupBy("host", "slice")
-            .applyInArrow(sort, "key long, text string").dropDuplicates(["key"]))
+def marked_text(page: str) -> str | None:
+    """The text of the page's article, or none if the page doesn't mark one."""
+    level, text, rest = parted(page)
+    return text if level > 0 or not text and not rest else None
+
+
+def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of words that may be boilerplate: text, hash, first word, end, and whether it is one block.
+
+    Words count from the first text on.  Runs of whole blocks are the shortest
+    from each block on, and up to each block, that have ``BLOCKS_RUN`` words.
+    """
+    lines = [x.split(b"\n") for x in texts]
+    words = split_words([x for own in lines for x in own], BY_SPACE)
+    edges = words.first
+    text_edges = edges[np.cumsum([0, *map(len, lines)])]
+    one, two = edges[:-1], edges[1:]
+    long = two - one >= BLOCKS_RUN  # these are a run by themselves
+    ahead = edges[np.minimum(np.searchsorted(edges, one + BLOCKS_RUN), len(edges) - 1)]
+    back = edges[np.maximum(np.searchsorted(edges, two - BLOCKS_RUN, "right") - 1, 0)]
+    start, end = np.concatenate([one, back[~long]]), np.concatenate([ahead, two[~long]])
+    enough = end - start >= BLOCKS_RUN
+    start, end, single = start[enough], end[enough], np.concatenate([long, np.zeros(len(start) - len(long), bool)])[enough]
+    hashes = np.concatenate([words.span_hash(words.starts[start], words.ends[end - 1]), grams(words.hashes, RUN)])
+    anywhere = np.arange(len(hashes) - len(start))
+    single = np.concatenate([single, np.zeros(len(anywhere), bool)])
+    start, end = np.concatenate([start, anywhere]), np.concatenate([end, anywhere + RUN])
+    text = np.searchsorted(text_edges, start, "right") - 1
+    inside = end <= text_edges[text + 1]
+    return text[inside], hashes.view(np.int64)[inside], start[inside], end[inside], single[inside]
+
+
+def without(text: str, gone: set[int]) -> str:
+    """``text`` without the runs whose hash is in ``gone``."""
+    _, hashes, start, end, _ = runs([text.encode()])
+    hit = np.isin(hashes, np.fromiter(gone, np.int64, len(gone)))
+    lines = [x.split(" ") for x in text.split("\n")]
+    edge = np.zeros(sum(map(len, lines)) + 1, np.int64)
+    np.add.at(edge, start[hit], 1)
+    np.add.at(edge, end[hit], -1)
+    covered = iter((np.cumsum(edge) > 0).tolist())
+    kept = (" ".join([w for w in line if not next(covered)]) for line in lines)
+    return "\n".join(x for x in kept if x)
+
+
+def _boilerplate(pages: DataFrame) -> DataFrame:
+    """``key, gone``: the hashes of the runs that each undecided page shares with others of its host."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for b in slices(whole, "text"):
+                text, hashes, start, end, single = runs(utf8(b["text"]))
+                rows = b.select(["key", "host", "open", "content"]).take(pa.array(text))
+                yield pa.record_batch({**{c: rows[c] for c in rows.schema.names}, "run": pa.array(hashes),
+                                       "words": pa.array(np.where(single, end - start, 0))})
+
+    def shared(found: DataFrame, content: str) -> DataFrame:
+        return (found.select("host", "run", content).distinct().groupBy("host", "run").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= LEAST_PAGES))
+
+    # Only hosts with undecided pages need counts; there, the surroundings of articles count too.
+    outside = F.explode(F.array(F.when(F.col("open"), F.col("text")), "rest"))
+    texts = pages.select("key", "host", "open", "content", outside.alias("text"))
+    found = stored(texts.where("text != ''").join(pages.where("open").select("host").distinct(), "host", "left_semi")
+                   .select("key", "host", "open", "content", "text")
+                   .mapInArrow(run, "key long, host string, open boolean, content long, run long, words long"), "page-runs")
+    often = stored(shared(found, "content"), "frequent-runs")
+    # An article under several addresses is one content, even if a date or a menu differs: an undecided page
+    # counts by its main block, the one with the most words for each page that has it.
+    main = (found.where("open and words > 0").join(often, ["host", "run"], "left")
+            .groupBy("key").agg(F.max(F.struct(F.col("words") / F.coalesce("n", F.lit(1)), "run")).alias("main")))
+    named = stored(found.join(often, ["host", "run"], "left_semi").join(main, "key", "left")
+                   .select("key", "host", "open", "run", F.coalesce("main.run", "content").alias("main")), "repeated-runs")
+    return (named.where("open").join(shared(named, "main"), ["host", "run"], "left_semi")
+            .groupBy("key").agg(F.collect_set("run").alias("gone")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -198,17 +201,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text; pages with a null URL share a host;
     repeated rows are all returned; other columns are ignored.
     """
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("key"),
-                         F.coalesce(F.regexp_extract(F.lower("url"), "^[a-z]+://([^/?#]*)", 1), F.lit("")).alias("host"))
-    decided = stored(_undecided(keyed), "unmarked-pages")
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [parted(x or "") for x in b["html"].to_pylist()]
+            yield pa.record_batch({
+                "page_id": b["page_id"], "url": b["url"], "key": b["key"], "host": b["host"],
+                "open": pa.array([level <= 0 and text != "" for level, text, _ in found], pa.bool_()),
+                "text": pa.array([text for _, text, _ in found], pa.string()),
+                "rest": pa.array([rest for _, _, rest in found], pa.string())})
 
-    def article(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.record_batch({"page_id": b["page_id"], "url": b["url"], "key": b["key"],
-                                   "marked": pa.array([marked_text(x or "") for x in b["html"].to_pylist()], pa.string())})
-    return (keyed.select("page_id", "url", "key", "html")
-            .mapInArrow(article, "page_id long, url string, key long, marked string").join(decided, "key", "left")
-            .select("page_id", "url", F.coalesce("marked", "text", F.lit("")).alias("text")))
+            texts = [without(text, set(gone)) if gone else text for text, gone in zip(b["text"].to_pylist(), b["gone"].to_pylist())]
+            yield pa.record_batch({"page_id": b["page_id"], "url": b["url"], "text": pa.array(texts, pa.string())})
+
+    keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("key"),
+                         F.coalesce(F.regexp_extract(F.lower("url"), "^[a-z]+://([^/?#]*)", 1), F.lit("")).alias("host"))
+    found = stored(keyed.mapInArrow(
+        parse, "page_id long, url string, key long, host string, open boolean, text string, rest string"), "page-parts")
+    gone = _boilerplate(found.withColumn("content", F.xxhash64("text")))
+    undecided = (found.where("open").select("page_id", "url", "key", "text").join(gone, "key", "left")
+                 .select("page_id", "url", "text", "gone").mapInArrow(cut, "page_id long, url string, text string"))
+    return found.where("not open").select("page_id", "url", "text").unionByName(undecided)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

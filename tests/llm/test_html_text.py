@@ -1,6 +1,6 @@
 import random
 
-from amity.llm.html_text import extract_text, marked_text, repeated
+from amity.llm.html_text import extract_text, marked_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p><article>";</script></head>
 <body><header class="site">Logo</header><nav><ul><li><a href="/x">Menu</a></li></ul></nav><!-- ad <p>no</p> -->
@@ -29,12 +29,28 @@ def test_names_that_only_contain_a_part_keep_their_text():
     assert marked_text(f"<article>a</article>{readers}") == "a"
 
 
-def test_repeated_runs():
+def unmarked(spark, pages):
+    """The texts of pages of one host, each a list of blocks."""
+    rows = [(i, f"https://site.example/{i}", "".join(f"<div>{x}</div>" for x in page)) for i, page in enumerate(pages)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [x.text.split("\n") for x in sorted(got)]
+
+
+def test_repeated_runs(spark):
     shared = "home about us contact imprint and legal"
     pages = [[shared, f"page {i} says own words number {i}"] for i in range(4)] + [["home about", "alone here"]]
-    cover = repeated(pages)
-    assert all(own[0].all() and not own[1][1:].any() for own in cover[:4])
-    assert not any(x.any() for x in cover[4])
+    assert unmarked(spark, pages) == [page[1:] for page in pages[:4]] + pages[4:]
+
+
+def test_copies_of_a_page_and_common_phrases_stay(spark):
+    r = random.Random(6)
+    words = lambda n: " ".join(str(r.randrange(10**6)) for _ in range(n))
+    menu, notice, article, phrase = words(7), words(25), [words(40), words(30)], words(8)
+    copies = [[menu, *article]] * 4 + [article, [menu, *article, "printed on monday"], [menu, *article, "printed on friday"]]
+    others = [[menu, f"{words(12)} {phrase} {words(12)}", f"{words(9)} {notice}"] for _ in range(5)]
+    got = unmarked(spark, copies + others)
+    assert got[:7] == [[x for x in page if x != menu] for page in copies]
+    assert got[7:] == [[page[1], page[2].removesuffix(" " + notice)] for page in others]
 
 
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
