@@ -53,6 +53,12 @@ def test_copies_of_a_page_and_common_phrases_stay(spark):
     assert got[7:] == [[page[1], page[2].removesuffix(" " + notice)] for page in others]
 
 
+def test_a_rare_notice_goes_on_a_large_host(spark):
+    notice = "this notice is on very few pages of the site"
+    pages = [[f"own words {i} of page {i} and {i}", *[notice] * (i % 1200 == 7)] for i in range(6000)]
+    assert unmarked(spark, pages) == [page[:1] for page in pages]
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     r = random.Random(4)
     words = lambda: " ".join(str(r.randrange(10**6)) for _ in range(20))
