@@ -1,8 +1,8 @@
 """Main text of web pages, without what the pages of a site repeat.
 
 Markup decides where it can: text inside a page's article stays even if other
-pages repeat it, and menus, forms and the like go.  Pages that don't mark their
-article leave blocks undecided.  For these, runs of words are hashed and counted
+pages repeat it, and menus, forms and the like go.  Pages that mark no article,
+or only a main part, which may hold notices too, leave blocks undecided.  For these, runs of words are hashed and counted
 over all pages of the host; runs that pages with different contents share are
 boilerplate, and the rest is the page's text.
 """
@@ -206,7 +206,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             found = [parted(x or "") for x in b["html"].to_pylist()]
             yield pa.record_batch({
                 "page_id": b["page_id"], "url": b["url"], "key": b["key"], "host": b["host"],
-                "open": pa.array([level <= 0 and text != "" for level, text, _ in found], pa.bool_()),
+                "open": pa.array([level < _CONTAINERS["article"] and text != "" for level, text, _ in found], pa.bool_()),
                 "text": pa.array([text for _, text, _ in found], pa.string()),
                 "rest": pa.array([rest for _, _, rest in found], pa.string())})
 

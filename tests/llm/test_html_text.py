@@ -59,6 +59,14 @@ def test_a_rare_notice_goes_on_a_large_host(spark):
     assert unmarked(spark, pages) == [page[:1] for page in pages]
 
 
+def test_notices_inside_main_go_but_articles_stay_whole(spark):
+    notice = "<p>our offices are closed on monday next week</p>"
+    page = lambda tag, i: f"<{tag}><p>own text of page {i} is here</p>{notice}</{tag}>"
+    rows = [(i, "https://site.example/", page("article" if i == 5 else "main", i)) for i in range(6)]
+    got = dict(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert got == {i: f"own text of page {i} is here" + "\nour offices are closed on monday next week" * (i == 5) for i in range(6)}
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     r = random.Random(4)
     words = lambda: " ".join(str(r.randrange(10**6)) for _ in range(20))
