@@ -22,8 +22,12 @@ from amity.llm.tables import ranges
 MEMORY = 1_000_000
 #: Bytes of text to encode at once: the more, the fewer pieces to look up for each.
 AT_ONCE = 4_000_000
+#: White space of any script, as vocabularies see it; the pattern syntax used here has only ASCII in ``\s``.
+_SPACE = r"[\s\x0b\x{85}\pZ]"
 #: Where a full stop or comma may not stand by itself, or white space belongs together.
-_JOINED = r"\s\s|[^\pL\pN][.,]|[.,][^\pL\pN\s]"
+_JOINED = rf"{_SPACE}{_SPACE}|[^\pL\pN][.,]|[.,][^\pL\pN\s]"
+#: A space that belongs to the white space before it, not to a word after it.
+_INNER_SPACE = rf"{_SPACE} (?:{_SPACE}|\z)"
 _CUT = "\x1f"
 #: One word, as far as it is sure that a vocabulary leaves it whole; the second kind lower-cases.
 _WORD, _LOWER_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$", "^ ?[a-zß-öø-ÿ]+$"
@@ -49,9 +53,7 @@ def _spell(words: list[str]) -> list[str]:
 
 @functools.cache
 def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 class Encoder:
@@ -61,6 +63,8 @@ class Encoder:
         self.tokenizer = _tokenizer(path)
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [x.lower() if self.lower else x for x in names]
         self._forget()
 
     def _forget(self) -> None:
@@ -105,23 +109,25 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text; null is empty."""
-        texts = pc.fill_null(texts, "")
+        texts = original = pc.fill_null(texts, "")
         if self.lower:  # fewer pieces to remember
             texts = pc.ascii_lower(texts)
         cut = pc.replace_substring(texts, " ", _CUT + " ")
         marks = pc.replace_substring(pc.replace_substring(cut, ",", _CUT + ","), ".", _CUT + ".")
         marks = pc.replace_substring(marks, "\n", _CUT + "\n" + _CUT)
         cut = pc.if_else(pc.match_substring_regex(texts, _JOINED), cut, marks)
-        # A run of spaces belongs together, so such texts are encoded whole.
-        spaced = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, _CUT))
-        whole = np.flatnonzero(spaced.to_numpy(zero_copy_only=False))
-        lists = pc.split_pattern(pc.if_else(spaced, "", cut), _CUT)
+        # A run of spaces belongs together, and special tokens are found before anything else, so such texts are encoded whole.
+        uncut = pc.or_(pc.match_substring_regex(texts, _INNER_SPACE), pc.match_substring(texts, "  "))
+        for part in (_CUT, *self.special):
+            uncut = pc.or_(uncut, pc.match_substring(texts, part))
+        whole = np.flatnonzero(uncut.to_numpy(zero_copy_only=False))
+        lists = pc.split_pattern(pc.if_else(uncut, "", cut), _CUT)
         first = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
         codes = self._numbers(words.dictionary)[words.indices.to_numpy()]
         ids, starts, sizes = self.ids, self.starts, self.sizes
         if len(whole):
-            more, counts = self._encode(texts.take(pa.array(whole)).to_pylist())
+            more, counts = self._encode(original.take(pa.array(whole)).to_pylist())
             codes[first[whole]] = len(starts) + np.arange(len(whole))
             starts = np.concatenate([starts, len(ids) + np.cumsum(counts) - counts])
             ids, sizes = np.concatenate([ids, more]), np.concatenate([sizes, counts])

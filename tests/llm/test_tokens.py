@@ -22,9 +22,7 @@ ODD = [None, "", " ", "  ", "a", " a", "a ", "a b", "a  b", "a   b  ", "\n", "a\
 
 @functools.cache
 def tokenizer(path):
-    t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(path)
 
 
 def plain(path, text):
@@ -37,6 +35,17 @@ def texts():
     return ODD + ["".join(r.choice(parts) for _ in range(r.randint(1, 40))) for _ in range(400)]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_white_space_and_special_tokens_stay_together(path):
+    r = random.Random(9)
+    parts = ["a", "b.", ",", " ", "\n", "\xa0", "\u2003", "\x85", "\t", "\x0b", "\u3000", "\r"]
+    some = ["Hello world\n\xa0\nNext line", "a \xa0 \xa0 b", "x<|endoftext|>y. <|ENDOFTEXT|>, <|StartOfText|>"]
+    some += ["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(20_000)]
+    ids, counts = Encoder(path).encode(pa.array(some))
+    for text, own in zip(some, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert own.tolist() == plain(path, text), repr(text)
+
+
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_pieces_give_the_ids_of_whole_texts(path):
     all_texts = texts()
