@@ -168,13 +168,28 @@ class LineStore:
         changes.write.mode("overwrite").parquet(path)  # over what a failed attempt at this batch left
         return self.spark.read.schema(changes.schema).parquet(path)
 
+    def _with_room(self, before: DataFrame, filters: DataFrame, n_added: int) -> tuple[DataFrame, int]:
+        """The filters and their number of shards, made anew from the references when the store outgrows them.
+
+        Shards at least double then, so that a growing store rarely does this.
+        """
+        shards = filters.agg(F.max("shards")).first()[0] or 0
+        logged = [f"{self.folder}/references/batch={i}" for i in range(self.batch)]
+        needed = ((self.spark.read.parquet(*logged).count() if logged else 0) + n_added) // SHARD_KEYS + 1
+        if needed < 2 * shards:
+            return filters, shards
+        if shards:
+            held = before.groupBy("key", "hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+            filters = _screen(held, filters.limit(0), needed, "all").where("filter is not null")
+        return filters, needed
+
     def insert(self, documents: DataFrame) -> DataFrame:
         """Add ``documents``; returns ``key, first_doc`` of their lines that several documents hold."""
         before, filters = self.references(), self.filters()
         added = self._log(_references(documents), 1)
         # Per key: partial aggregation leaves a line of very many documents one row per task.
         keys = added.groupBy("key", "hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        shards = filters.agg(F.max("shards")).first()[0] or added.count() // SHARD_KEYS + 1
+        filters, shards = self._with_room(before, filters, added.count())
         screened = _screen(keys, filters, shards, "new")
         rows = screened.where("filter is null")
         maybe = stored(rows.where("known"), "maybe-known-lines")

@@ -54,6 +54,23 @@ def test_batches_and_deletions_act_like_one_corpus(spark):
     assert {tuple(r) for r in got.collect()} == brute(three, one[50:] + two)
 
 
+def test_shards_grow_with_the_store(spark, monkeypatch):
+    monkeypatch.setattr("amity.llm.line_dedup.SHARD_KEYS", 40)
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    one = [(i, f"line number {i} of many") for i in range(10)]
+    two = [(i, f"line number {i % 300} of many\nA line that repeats") for i in range(10, 400)]
+    three = corpus(5, range(500, 540))
+    store = LineStore(spark, work_path(spark, "lines-test"))
+    drop_repeated_lines(frame(one), store)
+    assert store.filters().count() == 1
+    got = drop_repeated_lines(frame(two), store)
+    assert {tuple(r) for r in got.collect()} == brute(two, one)
+    assert store.filters().count() >= 15
+    store.delete(frame(one))
+    got = drop_repeated_lines(frame(three), store)
+    assert {tuple(r) for r in got.collect()} == brute(three, two)
+
+
 def test_cuckoo_filter_forgets_only_what_is_removed():
     hashes = np.random.default_rng(1).integers(0, 1 << 64, 30_000, dtype=np.uint64)
     f = CuckooFilter()
