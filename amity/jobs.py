@@ -12,8 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.plans import (building_blocks, graph, graph_algorithms, learning, neighborhoods, profiles, quality,
-                         ratings, sketches)
+from amity.plans import (building_blocks, fair_ratings, graph, graph_algorithms, history, influence, learning,
+                         neighborhoods, profiles, quality, ratings, sketches)
 from amity import streaming
 from amity.session import work_path
 from amity.sources import friend_lists as fl_source
@@ -483,3 +483,31 @@ def co_reviewed_businesses(spark, base, m: int = 2, heavy_degree: int = 1000):
 
 def friend_recommendations(spark, base, k: int = 10, heavy_degree: int = 1000):
     return neighborhoods.friend_recommendations(_t(spark, base, "friend_lists"), k, heavy_degree)
+
+
+# -- influence and reach -------------------------------------------------------
+
+def member_influence(spark, base, damping: float = 0.85):
+    return influence.member_influence(_t(spark, base, "friend_lists"), damping)
+
+
+def degrees_of_separation(spark, base, sources: int = 4096):
+    return influence.degrees_of_separation(_t(spark, base, "friend_lists"), sources)
+
+
+def second_degree_reach_estimate(spark, base, lg_k: int = 11):
+    return influence.second_degree_reach_estimate(_t(spark, base, "friend_lists"), lg_k)
+
+
+# -- fair ratings and history --------------------------------------------------
+
+def leniency_adjusted_ratings(spark, base, strength: float = 5.0):
+    return fair_ratings.leniency_adjusted_ratings(_t(spark, base, "reviews"), strength)
+
+
+def review_history_features(spark, base):
+    return history.review_history_features(_t(spark, base, "reviews"))
+
+
+def review_arrival_lateness(spark, base):
+    return history.review_arrival_lateness(_t(spark, base, "review_arrivals"))

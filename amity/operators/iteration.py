@@ -10,11 +10,22 @@ round replaced are deleted by the same run that wrote them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from amity.session import work_path
 
 
+def rounds(limit: int | None) -> Iterator[int]:
+    """Rounds for as long as the caller needs; more than ``limit`` raise, as the values haven't settled."""
+    for done in count():
+        if done == limit:
+            raise RuntimeError(f"not settled after {limit} rounds")
+        yield done
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared folder and read back, for plans that refer to it twice."""
     path = work_path(df.sparkSession, name)

@@ -60,6 +60,27 @@ def position_within_groups(df: DataFrame, group: list[str], order: list, pos_col
             .drop("_part", "_local", "_offset"))
 
 
+def totals_before(df: DataFrame, group: list[str], order: list[str], sums: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``<sum>_before`` for each of ``sums``: its total over the group's rows that come earlier in ``order``.
+
+    ``order`` must make rows of a group distinct.  As in
+    :func:`position_within_groups`, ranges of a group are added up by many
+    tasks, and each range is shifted by the totals of those before it.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = written(df.repartitionByRange(n, *group, *order).withColumn("_part", F.spark_partition_id()), "total-ranges")
+    earlier = lambda w, c: F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = Window.partitionBy("_part", *group).orderBy(*order)
+    local = parts.select("*", *[earlier(inside, c).alias(f"_in_{c}") for c in sums])
+    # One row per group and range.
+    pieces = parts.groupBy(*group, "_part").agg(*[F.sum(c).alias(c) for c in sums])
+    across = Window.partitionBy(*group).orderBy("_part")
+    shifts = pieces.select(*group, "_part", *[earlier(across, c).alias(f"_up_{c}") for c in sums])
+    return local.join(shifts, [*group, "_part"]).select(
+        *df.columns, *[(F.col(f"_in_{c}") + F.col(f"_up_{c}")).alias(f"{c}_before") for c in sums])
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank",
                     buckets: int = 64, bucket_by: str | None = None) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k.

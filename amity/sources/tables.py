@@ -4,6 +4,10 @@
 ``members(user_id BIGINT, first_name .. birthday STRING)``  profile lines
 ``businesses(business_id, full_address, categories STRING)``  directory lines
 ``reviews(review_id, user_id, business_id, stars STRING, review_time TIMESTAMP_NTZ)``
+
+Beside them, the loader keeps a log of its own:
+
+``review_arrivals(review_id STRING, review_time, arrival_time TIMESTAMP_NTZ)``
 """
 
 from __future__ import annotations
@@ -44,6 +48,14 @@ TABLES = {
     "reviews": REVIEWS_SCHEMA,
 }
 
+LOGS = {
+    "review_arrivals": StructType([
+        StructField("review_id", StringType()),
+        StructField("review_time", TimestampNTZType()),
+        StructField("arrival_time", TimestampNTZType()),
+    ]),
+}
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -55,7 +67,7 @@ def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     The declared schema is applied, so no footer inference is needed and a
     query only reads the columns it uses.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    return spark.read.schema((TABLES | LOGS)[name]).parquet(table_path(base, name))
 
 
 class Tables:
@@ -66,6 +78,6 @@ class Tables:
         self.base = base
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in TABLES | LOGS:
             return load_table(self.spark, self.base, name)
         raise AttributeError(name)
