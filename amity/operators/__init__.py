@@ -13,7 +13,6 @@ from amity.operators.ranking import dense_rank_desc
 from amity.operators.joins import bounded_broadcast, enrich_pairs, join_inner, join_left_outer
 from amity.operators.pairs import (
     canonical_pairs,
-    common_neighbors,
     explode_friends,
     group_collect_list,
     group_intersect,
@@ -24,6 +23,6 @@ __all__ = [
     "group_mean", "project_rename", "top_k",
     "bounded_broadcast", "enrich_pairs", "join_inner", "join_left_outer",
     "dense_rank_desc",
-    "canonical_pairs", "common_neighbors", "explode_friends",
+    "canonical_pairs", "explode_friends",
     "group_collect_list", "group_intersect",
 ]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.operators.iteration import written
+
 
 def explode_friends(adjacency: DataFrame, friends: str = "friends") -> DataFrame:
     """One row per listed friend: ``user_id, friend_id`` (NULL elements skipped)."""
@@ -29,20 +31,18 @@ def group_intersect(df: DataFrame, keys: Sequence[str], array: str, alias: str =
     """Intersect every array that shares a key; distinct elements, ascending.
 
     Rewritten as counting: an element is in every array of the group when
-    the number of arrays holding it equals the number of arrays.  This is
-    a pair of aggregations, so no group's arrays are ever collected into
-    one row.
+    the number of arrays holding it equals the number of arrays.  Only
+    elements that pass are gathered; until then a group with huge arrays is
+    spread over tasks.
     """
-    keyed = df.withColumn("_arr_id", F.monotonically_increasing_id())
-    n_arrays = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    members = (keyed
-               .select(*keys, "_arr_id", F.explode(F.array_distinct(F.array_compact(array))).alias("_e"))
+    n_arrays = written(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "array-counts")
+    members = (df.select(*keys, F.explode(F.array_distinct(F.array_compact(array))).alias("_e"))
                .groupBy(*keys, "_e").agg(F.count(F.lit(1)).alias("_hits")))
-    common = (members.join(n_arrays, list(keys))
-              .where(F.col("_hits") == F.col("_n"))
-              .groupBy(*keys).agg(F.sort_array(F.collect_list("_e")).alias(alias)))
+    shared = written(members.join(n_arrays, list(keys)).where(F.col("_hits") == F.col("_n")).select(*keys, "_e"), "shared-elements")
+    common = shared.groupBy(*keys).agg(F.sort_array(F.collect_list("_e")).alias(alias))
+    kind = df.select(array).schema[0].dataType
     return (n_arrays.join(common, list(keys), "left")
-            .select(*keys, F.coalesce(alias, F.array().cast("array<bigint>")).alias(alias)))
+            .select(*keys, F.coalesce(alias, F.array().cast(kind)).alias(alias)))
 
 
 def orient_by_degree(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -60,33 +60,14 @@ def orient_by_degree(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         F.when(first_small, F.col("user2")).otherwise(F.col("user1")).alias("t"))
 
 
-def common_neighbors(pairs: DataFrame, relation: DataFrame, degrees: DataFrame) -> DataFrame:
-    """For each pair ``(user1, user2)``, the ids ``c`` related to both ends.
+def common_neighbor_rows(pairs: DataFrame, relation: DataFrame, degrees: DataFrame) -> DataFrame:
+    """For each pair ``(user1, user2)``, the ids related to its ends; every pair keeps at least one row.
 
     ``relation(user_id, friend_id)`` must be distinct and free of self
-    pairs; ``degrees(user_id, degree)`` counts relation rows per user.
-    Returns one row ``user1, user2, friend_id`` per common id (pairs with
-    none give no row).
-
-    The list of the end with fewer relations is expanded and each of its
-    ids is probed against the other end with an equi-join on
-    ``(other end, id)``.  Work is the sum over pairs of the smaller degree,
-    so a member who lists a large share of everyone is only probed, never
-    expanded once per friend (the classic degree-ordered edge iterator).
-    Both joins are hash joins that AQE can split when a key is skewed.
-    """
-    oriented = orient_by_degree(pairs, degrees)
-    expand = relation.select(F.col("user_id").alias("s"), F.col("friend_id"))
-    probe = relation.select(F.col("user_id").alias("t"), F.col("friend_id"))
-    return (oriented
-            .join(expand, "s")
-            .where(F.col("friend_id") != F.col("t"))
-            .join(probe, ["t", "friend_id"])
-            .select("user1", "user2", "friend_id"))
-
-
-def common_neighbor_rows(pairs: DataFrame, relation: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Like :func:`common_neighbors`, but every pair keeps at least one row.
+    pairs; ``degrees(user_id, degree)`` counts relation rows per user.  The
+    end with fewer relations is expanded and each of its ids is probed against
+    the other end, so a member who lists a large share of everyone is only
+    probed, never expanded once per friend.
 
     Requires each pair's ends to be related to each other (true for
     friendships, whose ends list each other).  The expansion of the smaller
@@ -131,8 +112,7 @@ def probe_common(oriented: DataFrame, expand_relation: DataFrame, probe_relation
     """Rows ``user1, user2, friend_id, hit`` for oriented pairs whose ends relate to each other.
 
     The relation of ``s`` is expanded (``expand_relation``; its shuffle by
-    ``user_id`` is the same one the degree join made, so Spark reuses it),
-    and each id is probed against ``t`` in ``probe_relation``.  The row for ``t`` itself is kept as a placeholder
+    ``user_id`` is the same one the degree join made), and each id is probed against ``t`` in ``probe_relation``.  The row for ``t`` itself is kept as a placeholder
     (``hit`` false), so pairs with nothing in common still have a row.
     """
     expand = expand_relation.select(F.col("user_id").alias("s"), F.col("friend_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from amity.functions.ids import id_tokens, parse_id_token
+from amity.operators.iteration import written
 from amity.operators.pairs import oriented_mutual_pairs, probe_common
 from amity.operators.relational import top_k
 from amity.sources.friend_lists import listed_pairs
@@ -34,6 +35,21 @@ def both_directions(df: DataFrame, a: str, b: str, out_a: str, out_b: str, *rest
     return df.select(rows.alias("_e")).select(f"_e.{out_a}", f"_e.{out_b}", *[f"_e.{c}" for c in rest])
 
 
+def _written_with_degrees(relation: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """``relation`` and its rows per user as tables.
+
+    A join with a written table of degrees can split a member with a huge
+    number of rows over tasks; one with the grouping itself keeps them together.
+    """
+    relation = written(relation, name)
+    return relation, written(relation.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")), f"{name}-degrees")
+
+
+def _common_rows(relation: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``user1, user2, friend_id, hit`` for pairs related in both directions (see :func:`probe_common`)."""
+    return probe_common(oriented_mutual_pairs(relation.join(degrees, "user_id")), relation, relation)
+
+
 class FriendGraph:
     """Derived relations of one ``friend_lists`` table, built lazily as plans."""
 
@@ -108,19 +124,16 @@ class FriendGraph:
         return self._memo("degrees", lambda: self.adjacency.groupBy("user_id")
                           .agg(F.count(F.lit(1)).alias("degree")))
 
+    # -- mutual friends --------------------------------------------------
     @property
-    def listed_with_degree(self) -> DataFrame:
-        """``user_id, friend_id, degree``: listed rows carrying the lister's listed count."""
-        return self._memo("listed_with_degree", lambda: self.listed.join(self.listed_degrees, "user_id"))
+    def written_listed(self) -> tuple[DataFrame, DataFrame]:
+        """The listed relation and ``user_id, degree`` of it, each written once."""
+        return self._memo("written_listed", lambda: _written_with_degrees(self.listed, "listed-friends"))
 
     @property
-    def adjacency_with_degree(self) -> DataFrame:
-        """``user_id, friend_id, degree``: friendship rows carrying the user's friendship count."""
-        return self._memo("adjacency_with_degree", lambda: self.adjacency.join(self.degrees, "user_id"))
-
-    # -- mutual friends --------------------------------------------------
-    def _mutual_probe(self) -> DataFrame:
-        return probe_common(oriented_mutual_pairs(self.listed_with_degree), self.listed, self.listed)
+    def written_adjacency(self) -> tuple[DataFrame, DataFrame]:
+        """The friendships from both ends and ``user_id, degree`` of them, each written once."""
+        return self._memo("written_adjacency", lambda: _written_with_degrees(self.adjacency, "friendship-ends"))
 
     def mutual_counts(self) -> DataFrame:
         """``user1, user2, mutual_count`` for every friendship, zeros included.
@@ -129,24 +142,22 @@ class FriendGraph:
         by degree; every friendship keeps at least its placeholder row, so
         zero counts need no join back to the edge list.
         """
-        return self._mutual_probe().groupBy("user1", "user2").agg(
+        return _common_rows(*self.written_listed).groupBy("user1", "user2").agg(
             F.count_if("hit").cast("long").alias("mutual_count"))
 
     def mutual_lists(self) -> DataFrame:
         """``user1, user2, mutual_friends`` (ascending, empty when none)."""
-        return self._mutual_probe().groupBy("user1", "user2").agg(
+        return _common_rows(*self.written_listed).groupBy("user1", "user2").agg(
             F.sort_array(F.collect_list(F.when(F.col("hit"), F.col("friend_id")))).alias("mutual_friends"))
 
     # -- triangles ---------------------------------------------------------
     def edge_support(self) -> DataFrame:
         """``user1, user2, triangles``: triangles each friendship lies in, zeros included."""
-        rows = probe_common(oriented_mutual_pairs(self.adjacency_with_degree), self.adjacency, self.adjacency)
-        return rows.groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("triangles"))
+        return _common_rows(*self.written_adjacency).groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("triangles"))
 
     def triangle_rows(self) -> DataFrame:
         """``user1, user2, friend_id``: the third member of each triangle on each friendship."""
-        return (probe_common(oriented_mutual_pairs(self.adjacency_with_degree), self.adjacency, self.adjacency)
-                .where("hit").select("user1", "user2", "friend_id"))
+        return _common_rows(*self.written_adjacency).where("hit").select("user1", "user2", "friend_id")
 
 
 # ---------------------------------------------------------------------------
@@ -184,7 +195,7 @@ def mutual_friend_rows(friend_lists: DataFrame) -> DataFrame:
     friends have no row); it scales to pairs of hubs sharing many friends.
     """
     g = FriendGraph(friend_lists)
-    return g._mutual_probe().where("hit").select("user1", "user2", "friend_id")
+    return _common_rows(*g.written_listed).where("hit").select("user1", "user2", "friend_id")
 
 
 def mutual_friendships(friend_lists: DataFrame) -> DataFrame:
@@ -262,12 +273,12 @@ def mutual_friends_of_pair(friend_lists: DataFrame, a: int | None = None, b: int
     """``friend_id``: ids both ``a`` and ``b`` list (other than a and b).
 
     Without ``a`` and ``b`` the pair is the first of :func:`top_mutual_pairs`,
-    picked inside the plan (a one-row broadcast), not on the driver.
+    written as a table of one row and broadcast, not read by the driver.
     """
     g = FriendGraph(friend_lists)
     listed = g.listed
     if a is None or b is None:
-        pair = top_mutual_pairs(friend_lists, k=1).select(F.col("user1").alias("a"), F.col("user2").alias("b"))
+        pair = written(top_mutual_pairs(friend_lists, k=1).select(F.col("user1").alias("a"), F.col("user2").alias("b")), "top-pair")
     else:
         pair = listed.sparkSession.createDataFrame([(int(a), int(b))], "a bigint, b bigint")
     pair = F.broadcast(pair)
@@ -285,7 +296,7 @@ def friend_jaccard_similarity(friend_lists: DataFrame) -> DataFrame:
     a include b, so |A| = listed(a) - 1 and |A u B| = |A| + |B| - |A n B|.
     """
     g = FriendGraph(friend_lists)
-    deg = g.listed_degrees
+    deg = g.written_listed[1]
     d1 = deg.select(F.col("user_id").alias("user1"), F.col("degree").alias("_d1"))
     d2 = deg.select(F.col("user_id").alias("user2"), F.col("degree").alias("_d2"))
     union = (F.col("_d1") - 1) + (F.col("_d2") - 1) - F.col("mutual_count")
@@ -316,7 +327,7 @@ def triangle_summary(friend_lists: DataFrame) -> DataFrame:
     edges = g.edge_support().agg(F.count(F.lit(1)).alias("friendships"),
                                  F.coalesce(F.sum("triangles"), F.lit(0)).alias("t3"),
                                  F.lit(None).cast("double").alias("triples"))
-    triples = g.degrees.agg(F.lit(None).cast("long").alias("friendships"),
+    triples = g.written_adjacency[1].agg(F.lit(None).cast("long").alias("friendships"),
                             F.lit(None).cast("long").alias("t3"),
                             F.sum(F.col("degree") * (F.col("degree") - 1) / 2).alias("triples"))
     # Two one-row aggregates stacked and folded into one row.
@@ -348,13 +359,16 @@ def approx_triangle_count(friend_lists: DataFrame, sample: float = 1.0, seed: in
 
 
 def one_sided_friendships(friend_lists: DataFrame) -> DataFrame:
-    """``user_id, friend_id``: listed friends with a row of their own who do not list back."""
-    g = FriendGraph(friend_lists)
-    listed = g.listed
+    """``user_id, friend_id``: listed friends with a row of their own who do not list back.
+
+    Pairs listed from both ends go first, by a key that no member can dominate;
+    what is left is joined on the friend alone, where a much listed one is split.
+    """
+    listed = FriendGraph(friend_lists).listed
     has_row = friend_lists.select(F.col("user_id").alias("friend_id"))
     back = listed.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    return (listed.join(has_row, "friend_id", "left_semi")
-            .join(back, ["user_id", "friend_id"], "left_anti")
+    return (listed.join(back, ["user_id", "friend_id"], "left_anti")
+            .join(has_row, "friend_id", "left_semi")
             .select("user_id", "friend_id"))
 
 

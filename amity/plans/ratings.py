@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions.ratings import parse_rating
+from amity.operators.iteration import written
 from amity.operators.joins import bounded_broadcast
 from amity.operators.ranking import dense_rank_desc
 from amity.operators.relational import filter_contains, top_k
@@ -70,7 +71,7 @@ def top_rated_businesses(businesses: DataFrame, reviews: DataFrame, k: int = 10,
     means = rows.groupBy("business_id").agg(F.avg("rating").alias("avg_rating"))
     if round_to is not None:
         means = means.withColumn("avg_rating", F.round("avg_rating", round_to))
-    top = top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k)
+    top = written(top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k), "top-businesses")
     return (bounded_broadcast(top, k).join(directory_rows_of(businesses, top, k), "business_id")
             .select("rank", *DIRECTORY_COLUMNS, "avg_rating")
             .orderBy("rank", "full_address", "categories"))
@@ -91,9 +92,8 @@ def top_rated_location_businesses(businesses: DataFrame, reviews: DataFrame, nee
                                   k: int = 10) -> DataFrame:
     """``rank, business_id, rated_reviews, avg_rating`` among businesses whose address contains ``needle``."""
     ids = filter_contains(businesses, "full_address", needle).select("business_id")
-    means = (rated_reviews(reviews).join(ids, "business_id", "left_semi")
-             .groupBy("business_id")
-             .agg(F.count(F.lit(1)).alias("rated_reviews"), F.avg("rating").alias("avg_rating")))
+    # Means first: the join then meets one row for each business, however many reviews it has.
+    means = business_average_ratings(reviews).join(ids, "business_id", "left_semi")
     return top_k(means, [F.desc("avg_rating"), F.asc("business_id")], k) \
         .select("rank", "business_id", "rated_reviews", "avg_rating")
 

@@ -49,6 +49,33 @@ def _hub_graph(n=240, seed=3):
     return rows
 
 
+@pytest.fixture
+def kept_partitions(spark, tiny_partitions):
+    """Small partitions aren't merged either, which would hide splits on so little data."""
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+
+
+def split_joins(df):
+    """How many joins of the plan that ran had a key shared out over several tasks."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_hot_keys_are_split(spark, kept_partitions, scratch):
+    # Made up for the test: a circle in which everyone also lists member 0, who lists nine tenths of them.
+    n = 4000
+    rows = [(u, f"0,{u - 1},{u % n + 1}") for u in range(1, n + 1)]
+    rows += [(0, ",".join(str(u) for u in range(i, n, 8) if u % 10)) for i in range(8)]
+    spark.createDataFrame(rows, "user_id long, friends string").repartition(8).write.parquet(f"{scratch}/lists")
+    lists = spark.read.parquet(f"{scratch}/lists")
+    assert split_joins(graph.mutual_friend_counts(lists)) >= 2
+    assert split_joins(graph.triangle_summary(lists)) >= 2
+    assert split_joins(graph.one_sided_friendships(lists)) >= 1
+
+
 def test_mutual_counts_with_hub(spark, tiny_partitions):
     rows = _hub_graph()
     _, listed, edges = brute.clean_graph(rows)
