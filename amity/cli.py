@@ -10,7 +10,10 @@ Output folders must not exist yet: nothing is overwritten. Without ``--out``
 the first rows are printed; ``--explain`` prints the physical plan instead. ``clean-reviews``, ``clean-friend-lists`` and
 ``clean-members`` write the clean rows and the quarantined rows to separate
 folders; ``merge-latest-reviews`` merges the reviews into a keyed table
-holding the current version of each review id.
+holding the current version of each review id.  ``import-text-files`` loads
+text files into typed tables and sets bad lines aside:
+
+    python -m amity import-text-files --adjacency F --members F --businesses F --reviews F --out DIR
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from amity.session import build_session
 from amity.sinks.reports import REPORT_LAYOUTS, write_report
 from amity.sinks.tables import UpsertLog, write_keyed_table
 from amity.sources import text as text_sources
+from amity.sources.imports import import_text_files
 from amity.sources.members import read_members
 
 # Jobs whose output is a report: (layout, ordering of the lines).
@@ -133,7 +137,7 @@ def job_names() -> list[str]:
 
 
 def main(argv=None) -> int:
-    epilog = ("jobs: " + ", ".join(job_names()) + "\ncommands: " + ", ".join(sorted(COMMANDS)))
+    epilog = ("jobs: " + ", ".join(job_names()) + "\ncommands: " + ", ".join(sorted([*COMMANDS, "import-text-files"])))
     ap = argparse.ArgumentParser(prog="amity", description=__doc__, epilog=epilog,
                                  formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")
@@ -154,6 +158,12 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
 
     spark = build_session(args.master, f"amity-{args.job}")
+    if args.job == "import-text-files":
+        files = {"friend_lists": args.adjacency, "members": args.members, "businesses": args.businesses, "reviews": args.reviews}
+        if not args.out or not any(files.values()):
+            ap.error(f"{args.job} needs --out and at least one text file")
+        import_text_files(spark, {name: path for name, path in files.items() if path}, args.out).orderBy("file", "outcome").show(truncate=False)
+        return 0
     base = _inputs(spark, args)
     job = args.job.replace("-", "_")
     if args.job in COMMANDS:

@@ -111,3 +111,11 @@ def test_friendships_by_state_from_text(spark, scratch):
 def test_explain_prints_the_plan(data_dir, capsys):
     assert cli.main(["location-businesses", "--tables", f"{data_dir}/sf0.001", "--explain"]) == 0
     assert "StringContains(full_address,Quillfield, CA)" in capsys.readouterr().out
+
+
+def test_import_from_the_command_line(spark, scratch, capsys):
+    with open(f"{scratch}/r.txt", "w") as f:
+        f.write("r1::u1::b1::4.0\nbroken\n")
+    assert cli.main(["import-text-files", "--reviews", f"{scratch}/r.txt", "--out", f"{scratch}/o"]) == 0
+    assert "wrong_field_count|1" in capsys.readouterr().out.replace(" ", "")
+    assert spark.read.parquet(f"{scratch}/o/reviews").count() == 1

@@ -96,3 +96,27 @@ def test_keyed_table_puts_each_key_in_one_file(spark, data_dir, scratch):
     files_per_key = (spark.read.parquet(f"{scratch}/k").select("business_id", F.input_file_name().alias("f"))
                      .groupBy("business_id").agg(F.count_distinct("f").alias("n")))
     assert files_per_key.where("n > 1").count() == 0
+
+
+def test_import_loads_or_sets_aside_every_line(spark, scratch):
+    from amity.sources.imports import import_text_files
+    # Made-up lines, some of them deliberately broken.
+    files = {
+        "friend_lists": ["1\t2,x", "2", "3\t", "z\t1\t2"],
+        "members": ["1,A,B,1 St,Reno,NV,89501,US,a,b", "2,C,D,2 St,Apt 1,Waco,TX,76701,US,c,d", ""],
+        "businesses": ["b1::1 Main St::Delis::more", "b2::only two"],
+        "reviews": ["r1::u1::b1::4.0", "r2::u1::b1::4.0::useful", "r3::u1::b1::x"],
+    }
+    for name, lines in files.items():
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+    out = f"{scratch}/imported"
+    got = {(r.file, r.outcome): r.lines for r in import_text_files(spark, {n: f"{scratch}/{n}.txt" for n in files}, out).collect()}
+    assert got == {("friend_lists", "loaded"): 3, ("friend_lists", "no_list"): 1, ("members", "loaded"): 1,
+                   ("members", "wrong_field_count"): 2, ("businesses", "loaded"): 1, ("businesses", "wrong_field_count"): 1,
+                   ("reviews", "loaded"): 2, ("reviews", "wrong_field_count"): 1}
+    rows = lambda table: sorted(map(tuple, spark.read.parquet(f"{out}/{table}").collect()), key=str)
+    assert rows("friend_lists") == [(1, "2,x"), (3, ""), (None, "1\t2")]
+    assert rows("members") == [(1, "A", "B", "1 St", "Reno", "NV", "89501", "US", "a", "b")]
+    assert rows("businesses") == [("b1", "1 Main St", "Delis")]
+    assert ("friend_lists", "no_list", "2") in rows("quarantine") and ("businesses", "wrong_field_count", "b2::only two") in rows("quarantine")
