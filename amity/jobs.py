@@ -473,6 +473,12 @@ def business_recommendations(spark, base, k: int = 10):
     return learning.business_recommendations(_t(spark, base, "reviews"), _t(spark, base, "businesses"), k)
 
 
+def business_recommendations_candidates(spark, base, k: int = 10, model_path: str | None = None):
+    """Learn from earlier ratings, keep the model, recommend what co-reviewers know."""
+    path = model_path or work_path(spark, "recommendation-model")
+    return learning.business_recommendations_candidates(_t(spark, base, "reviews"), _t(spark, base, "businesses"), k, model_path=path)
+
+
 def second_degree_reach(spark, base, heavy_degree: int = 1000):
     return neighborhoods.second_degree_reach(_t(spark, base, "friend_lists"), heavy_degree)
 

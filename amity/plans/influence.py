@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from amity.operators.bits import NO_BITS, bits_set, single_bit, word_names
 from amity.operators.iteration import RoundTables, rounds
 from amity.operators.relational import top_k
 from amity.plans.graph import FriendGraph
@@ -71,19 +72,16 @@ def degrees_of_separation(friend_lists: DataFrame, sources: int = 4096, max_roun
     if not n:
         return spark.createDataFrame([], "distance int, pairs_within_estimate long")
     chosen = top_k(members, [F.xxhash64("user_id"), F.col("user_id")], sources, "place")
-    words = [f"w{i}" for i in range(-(-min(n, sources) // 64))]
-    place = F.col("place") - 1
-    own = [F.when(F.floor(place / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")))
-           .otherwise(F.lit(0).cast("long")).alias(w) for i, w in enumerate(words)]
-    reached = F.sum(reduce(lambda a, b: a + b, [F.bit_count(w) for w in words]))
+    words = word_names(min(n, sources))
+    reached = F.sum(bits_set(words))
     # At most ``sources`` rows are sent to every task.
-    state = tables.write(members.join(F.broadcast(chosen), "user_id", "left").select("user_id", F.lit(True).alias("changed"), *own),
+    state = tables.write(members.join(F.broadcast(chosen), "user_id", "left").select("user_id", F.lit(True).alias("changed"), *single_bit("place", words)),
                          "bits", {"reached": reached})
     start, found = tables.metrics["reached"], []
     for _ in rounds(max_rounds):
         passed = (adj.join(state.where("changed").select(F.col("user_id").alias("friend_id"), *words), "friend_id")
                   .groupBy("user_id").agg(*[F.bit_or(w).alias(f"new_{w}") for w in words]))
-        both = [F.col(w).bitwiseOR(F.coalesce(f"new_{w}", F.lit(0).cast("long"))) for w in words]
+        both = [F.col(w).bitwiseOR(F.coalesce(f"new_{w}", F.expr(NO_BITS))) for w in words]
         changed = reduce(lambda a, b: a | b, [x != F.col(w) for x, w in zip(both, words)])
         state = tables.write(state.drop("changed").join(passed, "user_id", "left")
                              .select("user_id", changed.alias("changed"), *[x.alias(w) for x, w in zip(both, words)]),

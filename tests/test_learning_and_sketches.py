@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from amity.plans import learning, sketches
@@ -94,3 +95,29 @@ def test_recommendations_find_later_reviews(spark, data_dir):
     n_businesses = businesses.select("business_id").distinct().count()
     random_hits = pairs * 10 / n_businesses
     assert n_users > 0 and hits >= 2 * random_hits
+
+
+@pytest.mark.parametrize("favourites", [64, 512])
+def test_recommendations_are_the_best_candidates(spark, data_dir, scratch, favourites):
+    base, k = f"{data_dir}/sf0.01", 10
+    reviews, businesses = load_table(spark, base, "reviews"), load_table(spark, base, "businesses")
+    recs = learning.business_recommendations_candidates(reviews, businesses, k, model_path=f"{scratch}/m", favourites=favourites)
+    got = {}
+    for r in recs.orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.business_id, r.predicted_rating))
+    known = {r.business_id for r in businesses.collect()}
+    value = {r.business_id: r.b_business for r in learning.RatingModel.load(spark, f"{scratch}/m").business_bias.collect()}
+    own, reviewers = {}, {}
+    for r in reviews.select("user_id", "business_id").distinct().collect():
+        own.setdefault(r.user_id, set()).add(r.business_id)
+        reviewers.setdefault(r.business_id, set()).add(r.user_id)
+    near = {b: set().union(*(own[v] for v in us)) for b, us in reviewers.items()}
+    for u, mine in own.items():
+        able = set().union(*(near[b] for b in mine)) - mine
+        want = sorted(able & known, key=lambda b: (-value.get(b, 0.0), b))[:k]
+        assert [b for _, b, _ in got.get(u, [])] == want
+        assert [r for r, *_ in got.get(u, [])] == list(range(1, len(want) + 1))
+    # Chosen businesses turn out better than others after the cut-off.
+    later = {r.business_id: r.m for r in learning.split_by_time(rated_reviews(reviews))[1].groupBy("business_id").agg(F.avg("rating").alias("m")).collect()}
+    chosen = [later[b] for rows in got.values() for _, b, _ in rows if b in later]
+    assert sum(chosen) / len(chosen) > sum(later.values()) / len(later) + 0.3
