@@ -26,7 +26,7 @@ RUN = 20            # words in the shortest run that can be boilerplate wherever
 LEAST_PAGES = 3     # different contents that make a run boilerplate
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg|iframe|object|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.I | re.S)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_A-Za-z]+")
@@ -42,6 +42,7 @@ _NEUTRAL = set("area bar block body box button buttons container global group ic
                "panel post posts articles stories primary secondary section site slot top unit wrap wrapper".split())
 #: Tags that hold the text itself: their names say what it is about or how it looks.
 _TEXT = {"html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_CONTROLS = {"button", "object", "select", "svg"}  # they can stand inside a sentence
 _DROPPED = {"nav", "footer", "aside", "form", "dialog", "menu"}
 _BLOCKS = set("address article aside blockquote body br caption center dd details div dl dt fieldset figcaption figure footer "
               "form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -49,52 +50,74 @@ _VOID = {"br", "hr", "img", "input", "link", "meta", "source", "wbr", "area", "b
 _CONTAINERS = {"main": 1, "article": 2}
 
 
-def blocks(page: str) -> list[tuple[int, str]]:
-    """Texts of the page's blocks, with 2 inside an article, 1 inside ``main``, 0 outside and -1 in dropped parts."""
+def closings(tags: list[re.Match]) -> dict[int, int]:
+    """For each tag that is closed, by position, its closing tag."""
+    still: dict[str, list[int]] = {}
+    out = {}
+    for i, m in enumerate(tags):
+        name = (m[3] or "").lower()
+        if m[2]:
+            if still.get(name):
+                out[still[name].pop()] = i
+        elif name and name not in _VOID and not m[4].endswith("/"):
+            still.setdefault(name, []).append(i)
+    return out
+
+
+def blocks(page: str, forms: bool = False) -> list[tuple[int, str]]:
+    """Texts of the page's blocks, by place: 2 inside an article, 1 inside ``main``, 0 outside, -1 in dropped parts.
+
+    Forms outside articles are -2, or like any part of the page with ``forms``.
+    Parts that are never closed aren't dropped, as nobody knows where they end.
+    """
     out: list[tuple[int, str]] = []
     parts: list[str] = []
     open_tags = {"article": 0, "main": 0}
-    dropped, depth, last = "", 0, 0
-
-    def level() -> int:
-        return -1 if dropped else 2 if open_tags["article"] else 1 if open_tags["main"] else 0
+    tags = list(_TAG.finditer(page))
+    closed = closings(tags)
+    dropped, until, last, i = 0, -1, 0, -1  # the level of a dropped part, and the tag that ends it
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            out.append((level(), text))
+            out.append((dropped or (2 if open_tags["article"] else 1 if open_tags["main"] else 0), text))
 
-    for m in _TAG.finditer(page):
+    while (i := i + 1) < len(tags):
+        m = tags[i]
         if m.start() > last:
             parts.append(page[last:m.start()])
         last = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        if name in _BLOCKS:
-            close()
-        if m[2]:
-            if dropped == name:
-                depth -= 1
-                if not depth:
-                    close()
-                    dropped = ""
-            elif not dropped and open_tags.get(name):
-                open_tags[name] -= 1
+        if name in _CONTROLS and not m[2] and i in closed:
+            i = closed[i]
+            last = tags[i].end()
+            if until <= i and dropped:
+                close()
+                dropped = 0
             continue
-        if dropped and name in _CONTAINERS and not any(open_tags.values()) and not _named(m[4], _COMMENTS):
-            dropped = ""  # a part that was never closed doesn't take the article with it
-        if dropped:
-            depth += name == dropped
-        elif name in _VOID or m[4].endswith("/"):
-            pass
-        elif name in _CONTAINERS:
-            open_tags[name] += 1
-        elif name in _DROPPED or name not in _TEXT and _named(m[4], _PARTS) or not any(open_tags.values()) and (
-                name == "header" or name not in _TEXT and _named(m[4], _SITE_HEADER)):
+        if name in _BLOCKS or i == until:
             close()
-            dropped, depth = name, 1
+        if i == until:
+            dropped = 0
+        elif m[2]:
+            if not dropped and open_tags.get(name):
+                open_tags[name] -= 1
+        else:
+            inside = any(open_tags.values())
+            if dropped and name in _CONTAINERS and not inside and not _named(m[4], _COMMENTS):
+                dropped, until = 0, -1  # an article or main part isn't a piece of a menu or form
+            if dropped or name in _VOID or m[4].endswith("/"):
+                continue
+            if name in _CONTAINERS:
+                open_tags[name] += 1
+            elif i in closed and not (forms and name == "form") and (
+                    name in _DROPPED or name not in _TEXT and _named(m[4], _PARTS)
+                    or not inside and (name == "header" or name not in _TEXT and _named(m[4], _SITE_HEADER))):
+                close()
+                dropped, until = -2 if name == "form" and not inside else -1, closed[i]
     parts.append(page[last:])
     close()
     return out
@@ -111,11 +134,18 @@ def _named(attributes: str, words: set[str]) -> bool:
 
 
 def parted(page: str) -> tuple[int, str, str]:
-    """The level of the page's text, the text, and what else is outside articles; blocks are lines."""
+    """The level of the page's text, the text, and what else is outside it; blocks are lines.
+
+    An article is the page's text unless ``main`` holds more beside its articles,
+    which are teasers then.  A form that holds most of a page is the page itself.
+    """
     found = blocks(page)
-    best = max((level for level, _ in found), default=0)
-    return (best, "\n".join(text for level, text in found if level == max(best, 0)),
-            "\n".join(text for level, text in found if level < max(best, 0)))
+    size = lambda *levels: sum(len(text) for level, text in found if level in levels)
+    if not size(1, 2) and size(-2) > size(0, -1):
+        found = blocks(page, forms=True)
+    best = 2 if size(2) and size(2) >= size(1) else 1 if size(1) else 0
+    return (best if any(level >= 0 for level, _ in found) else -1, "\n".join(text for level, text in found if level >= best),
+            "\n".join(text for level, text in found if level < best))
 
 
 def marked_text(page: str) -> str | None:

@@ -29,6 +29,29 @@ def test_names_that_only_contain_a_part_keep_their_text():
     assert marked_text(f"<article>a</article>{readers}") == "a"
 
 
+def test_unusual_markup_keeps_the_text():
+    assert marked_text("<article><p>one</p><svg-icon></svg-icon><p>two <svg/>and <button>x</button>three</p><button-group>b</button-group></article>") == \
+        "one\ntwo and three\nb"
+    assert marked_text("<article><p>one</p><svg><text>no</text></svg><p>two</p><select><option>no<p>three</article>") == "one\ntwo\nno\nthree"
+    # An unclosed part doesn't take the rest of the page with it.
+    assert marked_text("<article><p>one</p><aside>note<p>two</p></article><article><p>three</p><aside>no</aside></article>") == "one\nnote\ntwo\nthree"
+
+
+def test_main_outweighs_a_teaser_in_it():
+    long = "a long text about something else entirely"
+    assert marked_text(f"<main><h1>Title</h1><p>{long}</p><article>teaser</article></main>") == f"Title\n{long}\nteaser"
+    assert marked_text(f"<main><p>note</p><article>{long}</article></main>") == long
+
+
+def test_a_form_around_the_page_keeps_its_text(spark):
+    page = "<body><form id='aspnetForm'><nav>menu</nav><div>text of the page</div><p>more of it</p></form><div>skip</div></body>"
+    search = "<body><p>a text that is longer than the form</p><form>search <input></form></body>"
+    rows = [(1, "https://a.example/", page), (2, "https://a.example/2", search)]
+    got = dict(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert got == {1: "text of the page\nmore of it\nskip", 2: "a text that is longer than the form"}
+    assert marked_text("<form><nav>menu</nav><article>text</article></form>") == "text"
+
+
 def unmarked(spark, pages):
     """The texts of pages of one host, each a list of blocks."""
     rows = [(i, f"https://site.example/{i}", "".join(f"<div>{x}</div>" for x in page)) for i, page in enumerate(pages)]
