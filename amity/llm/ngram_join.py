@@ -80,62 +80,6 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     return out[0], out[1]
 
 
-_POSTINGS = 2_000_000  # shingles that one task compares
-TASK_SHINGLES = 2_000_000    # shingles of the texts that one task joins
-_BITS = np.uint64(50)        # of a shingle's hash
-
-
-def shared_least(n):
-    """Shingles that a text of ``n`` (all positive) must share, at least: 3/4 of its own."""
-    return (3 * n + 3) // 4
-
-
-def matches(n):
-    """Matches required of a text's long prefix."""
-    return np.maximum(1, n // 8)
-
-
-def ignorable(n):
-    """Matches that a text can ignore and still meet every partner, which may have a quarter fewer shingles."""
-    return matches(shared_least(n)) - 1
-
-
-def shingle_sets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, one text after the other, and their numbers."""
-    words = split_words(texts, BY_SPACE)
-    owner, n = words.owner(), np.diff(words.first)
-    hashed = grams(words.hashes, SHINGLE)
-    inside = owner[:len(hashed)] == owner[len(owner) - len(hashed):]
-    found, owners = [hashed[inside]], [owner[:len(hashed)][inside]]
-    for length in range(1, SHINGLE):  # short texts are one shingle
-        short = np.flatnonzero(n == length)
-        own = np.zeros(len(short), np.uint64)
-        for j in range(length):
-            own = mixed(own + words.hashes[words.first[short] + j])
-        found.append(own)
-        owners.append(short)
-    keys = np.sort((np.concatenate(owners).astype(np.uint64) << _BITS) | np.concatenate(found) >> (np.uint64(64) - _BITS))
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    sizes = np.bincount((keys >> _BITS).astype(np.int64), minlength=len(texts))
-    return keys & np.uint64((1 << int(_BITS)) - 1), sizes
-
-
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two 64-bit hashes of each set."""
-    ends = np.cumsum(sizes)
-    out = []
-    for salt in (0x51ED270B, 0xC2B2AE3D27D4EB4F):
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(salt)), dtype=np.uint64)])
-        out.append(mixed(total[ends] - total[ends - sizes]).view(np.int64))
-    return out[0], out[1]
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions from each start on, as many as its size."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 _COLUMNS = ["classes", "sizes", "counts", "shingles"]
 _POSTINGS = "bucket long, " + ", ".join(f"{c} binary" for c in _COLUMNS)
 _POSTINGS_SCHEMA = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in _COLUMNS)])
@@ -241,6 +185,7 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     first = np.cumsum(frequency) - frequency
     marked = np.zeros(len(frequency), bool)
     waiting = np.ones(len(sets), bool)
+    counts = np.zeros(len(sets), np.int64)  # only what a text meets is counted and cleared, so short texts stay cheap
     links = []
     for seed in range(len(sets)):
         queue = [seed] if waiting[seed] else []
@@ -250,19 +195,22 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             own = codes[starts[i]:starts[i] + sizes[i]]
             own = own[np.argsort(frequency[own], kind="stable")]
             base = sizes[i] - shared_least(sizes[i])
-            counts, read, need = np.zeros(len(sets), np.int64), 0, 1
+            met, read, need = np.empty(0, np.int64), 0, 1
             while True:
                 more = own[read:base + need]
                 others = posting[ranges(first[more], frequency[more])]
-                counts += np.bincount(others[waiting[others]], minlength=len(sets))
+                others = others[waiting[others]]
+                np.add.at(counts, others, 1)
+                met = np.concatenate([met, others])
                 read = base + need
-                found = np.flatnonzero(counts >= need)
+                found = np.unique(met[counts[met] >= need])
                 found = found[(4 * sizes[found] >= 3 * sizes[i]) & (4 * sizes[i] >= 3 * sizes[found])]
                 # Read on while that is cheaper than comparing what is left.
                 step = max(1, need)
                 if read + step > sizes[i] or sizes[found].sum() <= 2 * frequency[own[read:read + step]].sum():
                     break
                 need += step
+            counts[met] = 0
             if not len(found):
                 continue
             marked[own] = True

@@ -45,7 +45,6 @@ def test_hits_match_brute_force(spark):
     b = spark.createDataFrame(items + items[3:5], "item_id long, text string")
     want = brute(docs, items)
     assert {tuple(r) for r in find_benchmark_passages(d, b).collect()} == want
-    assert {tuple(r) for r in find_benchmark_passages(d, b, block_bytes=50).collect()} == want
     kept = drop_contaminated(d, b)
     assert kept.columns == d.columns
     assert {r.doc_id for r in kept.collect()} == {x[0] for x in want if not x[-1]}
