@@ -1,4 +1,10 @@
-"""Array helpers for friend lists."""
+"""Array helpers for friend lists.
+
+They need a member's whole list in one row.  For members who list a large share
+of everyone, keep one row per listed id (``amity.plans.graph.listed_friends``) and
+use joins: an anti-join instead of :func:`array_without`, and
+``amity.plans.graph.mutual_friend_rows`` instead of :func:`array_common`.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -23,7 +23,11 @@ def canonical_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def group_collect_list(df: DataFrame, keys: Sequence[str], value: str, alias: str = "values") -> DataFrame:
-    """All values per key, duplicates kept, ascending."""
+    """All values per key, duplicates kept, ascending.
+
+    A key's values end up in one row.  Where a key can hold more than fits, keep the
+    long form, as ``amity.plans.graph.listed_friends`` does for friend lists.
+    """
     return df.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias(alias))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from amity import jobs
 from amity.functions.ratings import parse_rating
 from amity.operators.joins import enrich_pairs
-from amity.plans.graph_algorithms import connected_components, k_core_numbers
+from amity.plans.graph_algorithms import connected_components, friend_communities, k_core_numbers
 from tests.conftest import friend_lists_df
 
 
@@ -20,6 +20,14 @@ def test_a_chain_settles_at_core_one(spark):
     assert {r.core for r in k_core_numbers(chain(spark, 24)).collect()} == {1}
 
 
+def test_communities_settle_where_friends_would_swap_labels(spark):
+    # Two groups in which everyone is friends with all of the other one, and nobody with their own.
+    rows = [(u, ",".join(str(v) for v in range(12) if v % 2 != u % 2)) for u in range(12)] + [(20, "21"), (21, "20"), (30, "")]
+    got = {r.user_id: (r.community_id, r.community_size) for r in friend_communities(friend_lists_df(spark, rows), max_rounds=60).collect()}
+    assert len({got[u] for u in range(12)}) == 1 and got[0][1] == 12
+    assert got[20] == got[21] == (20, 2) and got[30] == (30, 1)
+
+
 def test_hitting_a_round_limit_raises(spark):
     with pytest.raises(RuntimeError, match="not settled"):
         k_core_numbers(chain(spark, 24), max_rounds=4)
