@@ -8,12 +8,13 @@ command line (``python -m amity``) and schedulers call these.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.plans import (building_blocks, fair_ratings, graph, graph_algorithms, history, influence, learning,
-                         neighborhoods, profiles, quality, ratings, sketches)
+from amity.plans import (building_blocks, embeddings, erasure, fair_ratings, graph, graph_algorithms, history, influence,
+                         learning, neighborhoods, profiles, quality, ratings, regions, sketches)
 from amity import streaming
 from amity.session import work_path
 from amity.sources import friend_lists as fl_source
@@ -21,6 +22,8 @@ from amity.sources import members as members_source
 from amity.sources import reviews as reviews_source
 from amity.sources.tables import TABLES, load_table
 
+log = logging.getLogger(__name__)
+
 # The location text the business directory is usually queried for.
 DEFAULT_NEEDLE = "Quillfield, CA"
 
@@ -387,6 +390,14 @@ def stream_mutual_friend_counts(spark, base, output=None, checkpoint=None, max_f
     return streaming.mutual_friend_counts_table(spark, output)
 
 
+def stream_review_spikes(spark, base, least: int = 3, factor: float = 5, output=None, checkpoint=None,
+                         max_files_per_trigger=None):
+    output, checkpoint = _stream_folders(spark, "stream-review-spikes", output, checkpoint)
+    src = streaming.review_stream(spark, _table_path(base, "reviews"), max_files_per_trigger)
+    _await(streaming.start_review_spikes(src, output, checkpoint))
+    return streaming.review_spikes_table(spark, output, least, factor)
+
+
 # -- single-operator queries ---------------------------------------------------
 
 def block_project_rename(spark, base):
@@ -517,3 +528,30 @@ def review_history_features(spark, base):
 
 def review_arrival_lateness(spark, base):
     return history.review_arrival_lateness(_t(spark, base, "review_arrivals"))
+
+
+def regional_review_report(spark, base):
+    return regions.regional_review_report(_t(spark, base, "businesses"), _t(spark, base, "reviews"))
+
+
+def business_rating_history(spark, base):
+    return history.business_rating_history(_t(spark, base, "reviews"))
+
+
+def erase_country_members(spark, base, country: str = "DE", output: str | None = None):
+    """Write friend lists and profiles anew without the members of ``country``; -> the friend lists."""
+    return erasure.erase_country_members(_t(spark, base, "friend_lists"), _t(spark, base, "members"), country,
+                                         output or work_path(spark, "erased-country"))
+
+
+def member_introductions(spark, base, start: int | None = None):
+    return influence.member_introductions(_t(spark, base, "friend_lists"), start)
+
+
+def member_embeddings(spark, base, d: int = 64):
+    """Vectors of all members; how well they tell held-out friends from strangers is logged."""
+    friend_lists = _t(spark, base, "friend_lists")
+    vectors = embeddings.member_embeddings(friend_lists, d)
+    quality_row = embeddings.embedding_quality(friend_lists, vectors).first()
+    log.info("member vectors: closer to the friend in %s of %d held-out friendships", quality_row.closer, quality_row.pairs)
+    return vectors

@@ -8,6 +8,7 @@ driver reads a few numbers that are observed while its table is written.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,3 +111,29 @@ def second_degree_reach_estimate(friend_lists: DataFrame, lg_k: int = 11) -> Dat
     within = F.hll_sketch_estimate(F.hll_union("sketch", "around"))
     return own.join(around, "user_id").select(
         "user_id", "friends", F.greatest(within - F.col("friends") - 1, F.lit(0)).cast("long").alias("second_degree_estimate"))
+
+
+def member_introductions(friend_lists: DataFrame, start: int | None = None) -> DataFrame:
+    """``user_id, steps, first_friend`` for everyone whom ``start`` reaches over friendships.
+
+    ``first_friend`` is the smallest id among the friends of ``start`` with whom a
+    shortest chain begins.  The search goes outwards step by step.  Friends of the
+    last step's members are at most one step nearer or farther, so only the last two
+    steps have to be kept out of the next.  ``start`` is by default the largest id
+    with a friendship.
+    """
+    tables = RoundTables(friend_lists.sparkSession, "introductions")
+    adj = tables.write(FriendGraph(friend_lists).adjacency, "friendships", {"largest": F.max("user_id")})
+    start = tables.metrics["largest"] if start is None else start
+    found = lambda df, steps: tables.write(df.select("user_id", F.lit(steps).alias("steps"), "first_friend"), f"step-{steps:06d}",
+                                           {"members": F.count(F.lit(1))})
+    before = adj.where(F.col("user_id") == start).select("user_id").distinct()
+    last = found(adj.where(F.col("user_id") == start).select(F.col("friend_id").alias("user_id"), F.col("friend_id").alias("first_friend")), 1)
+    for steps in count(2):
+        if not tables.metrics["members"]:
+            break
+        met = (last.select(F.col("user_id").alias("friend_id"), "first_friend").join(adj, "friend_id")
+               .groupBy("user_id").agg(F.min("first_friend").alias("first_friend")))
+        known = last.select("user_id").unionByName(before.select("user_id"))
+        before, last = last, found(met.join(known, "user_id", "left_anti"), steps)
+    return friend_lists.sparkSession.read.schema(last.schema).parquet(f"{tables.root}/step-*")

@@ -247,6 +247,16 @@ RATED_SQL = f"WITH r AS (SELECT *, {RATING_SQL} AS rating FROM reviews) "
 
 DISTINCT_BUSINESSES_SQL = "SELECT DISTINCT business_id, full_address, categories FROM businesses"
 
+REVIEW_SPIKES_SQL = """
+WITH days AS (
+  SELECT business_id, CAST(review_time AS DATE) AS review_day, count(DISTINCT review_id) AS reviews
+  FROM reviews WHERE review_time IS NOT NULL GROUP BY ALL),
+usual AS (
+  SELECT *, coalesce(sum(reviews) OVER (PARTITION BY business_id ORDER BY review_day
+    RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS month FROM days)
+SELECT business_id, review_day, reviews, month / 28 AS usual_reviews
+FROM usual WHERE reviews >= 3 AND reviews * 28 >= 5 * month"""
+
 LOCATION_BUSINESSES_SQL = """
 SELECT DISTINCT business_id, full_address FROM businesses
 WHERE contains(full_address, 'Quillfield, CA')"""

@@ -7,11 +7,13 @@ from amity.streaming.reviews import (
     daily_review_counts_table,
     latest_reviews_table,
     quarantined_reviews_table,
+    review_spikes_table,
     start_business_rating_totals,
     start_clean_reviews,
     start_daily_review_counts,
     start_latest_reviews,
     start_ratings_by_location,
+    start_review_spikes,
     start_top_rated_businesses,
     top_rated_businesses_table,
 )
@@ -23,6 +25,7 @@ __all__ = [
     "latest_reviews_table", "quarantined_reviews_table",
     "start_business_rating_totals", "start_clean_reviews", "start_daily_review_counts",
     "start_latest_reviews", "start_ratings_by_location", "start_top_rated_businesses",
+    "review_spikes_table", "start_review_spikes",
     "top_rated_businesses_table",
     "mutual_friend_counts_table", "start_mutual_friend_counts",
 ]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -167,6 +167,41 @@ def daily_review_counts_table(spark: SparkSession, output: str) -> DataFrame:
                       F.try_divide(F.col("rating_sum"), F.col("rated_reviews")).alias("avg_rating"))
 
 
+# -- days with unusually many reviews -----------------------------------------
+
+DAY_COUNTS_SCHEMA = "business_id string, review_day date, reviews bigint"
+
+
+def start_review_spikes(reviews: DataFrame, output: str, checkpoint: str, lateness: str = "91 days",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Count each business's different reviews per day of writing, for :func:`review_spikes_table`.
+
+    Review ids are remembered until their day is ``lateness`` behind the newest one,
+    so the state holds a few months of reviews.  The default takes in all reviews
+    that arrive up to 90 days late, whatever their time of day.
+    """
+    day = F.timestamp_seconds(F.unix_date(F.to_date("review_time")).cast("long") * 86400)
+    counts = (reviews.where(F.col("review_time").isNotNull()).select("business_id", "review_id", day.alias("day"))
+              .withWatermark("day", lateness).dropDuplicates(["business_id", "review_id", "day"])
+              .groupBy("business_id", "day").agg(F.count(F.lit(1)).alias("reviews"))
+              .select("business_id", F.date_from_unix_date((F.unix_seconds("day") / 86400).cast("int")).alias("review_day"), "reviews"))
+    log = UpsertLog(output, ["business_id", "review_day"])
+    return _start(counts.writeStream.outputMode("update").foreachBatch(log_writer(log)), checkpoint, trigger)
+
+
+def review_spikes_table(spark: SparkSession, output: str, least: int = 3, factor: float = 5) -> DataFrame:
+    """``business_id, review_day, reviews, usual_reviews``: days with ``least`` reviews and ``factor`` times the usual number.
+
+    Usual is the mean of the 28 days before, days without reviews included.  Flags
+    follow from the current counts, so late reviews withdraw those they undo.
+    """
+    days = UpsertLog(output, ["business_id", "review_day"]).current(spark, DAY_COUNTS_SCHEMA)
+    before = Window.partitionBy("business_id").orderBy(F.unix_date("review_day")).rangeBetween(-28, -1)
+    return (days.withColumn("month", F.coalesce(F.sum("reviews").over(before), F.lit(0)))
+            .where((F.col("reviews") >= least) & (F.col("reviews") * 28 >= F.col("month") * factor))
+            .select("business_id", "review_day", "reviews", (F.col("month") / 28).alias("usual_reviews")))
+
+
 # -- stream-static join ----------------------------------------------------------
 
 def start_ratings_by_location(reviews: DataFrame, businesses: DataFrame, needle: str, output: str,

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from amity import streaming
 from amity.plans import graph, quality, ratings
-from amity.sources.tables import load_table, table_path
+from amity.sources.tables import REVIEWS_SCHEMA, load_table, table_path
 
 
 def _split_table(src, out_dir, parts):
@@ -167,3 +167,22 @@ def test_daily_counts_ignore_session_time_zone(spark, data_dir, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == want
+
+
+def test_late_reviews_withdraw_a_flagged_day(spark, scratch):
+    import datetime
+
+    day = lambda n, hour=12: datetime.datetime(2024, 5, 1, hour) + datetime.timedelta(days=n)
+    row = lambda i, when: (f"r{i}", "u", "b", "5.0", when)
+    incoming, out = f"{scratch}/incoming", (f"{scratch}/out", f"{scratch}/ck")
+
+    def arrive(rows):
+        spark.createDataFrame(rows, REVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        _run(streaming.start_review_spikes(streaming.review_stream(spark, incoming, max_files_per_trigger=1), *out))
+        return _rows(streaming.review_spikes_table(spark, out[0]))
+
+    burst = [row(i, day(0)) for i in range(4)]
+    assert arrive(burst + burst[:2] + [row(9, None)]) == [("b", day(0).date(), 4, 0.0)]
+    assert arrive([row(50, day(89)), burst[3]]) == [("b", day(0).date(), 4, 0.0)]
+    # 90 days late: 23 reviews in the weeks before make four a day usual enough (4 * 28 < 5 * 23).
+    assert arrive([row(100 + i, day(-1, 13)) for i in range(23)])[-1][1] != day(0).date()
