@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm.tables import load, slices, stored, utf8
@@ -95,7 +95,15 @@ def shrunk(sites: DataFrame, prior: str) -> DataFrame:
         F.coalesce(F.avg(F.when(F.col("n") > 1, 1 / F.col("n"))), F.lit(1.0)).alias("per_site")).first()
     between = max(moments["spread"] - moments["within"] * moments["per_site"], 1e-6)
     weight = min(max(moments["within"] / between, 1.0), 1e6)
-    return sites.withColumn("mean", (F.col("total") + weight * F.col(prior)) / (F.col("n") + weight))
+    return sites.withColumn("mean", (F.col("total") + weight * F.col(prior)) / (F.col("n") + weight)).withColumn("weight", F.lit(weight))
+
+
+def without_own(site: str, prior: Column) -> Column:
+    """The posterior mean of ``site`` (a struct of :func:`shrunk`) as if the document's own ``evidence`` weren't in it."""
+    others = F.greatest(F.col(f"{site}.n") - 1, F.lit(0))
+    total = F.when(others > 0, F.col(f"{site}.total") - F.col("evidence")).otherwise(0.0)
+    # Rounding in the subtraction must not leave the range of evidence.
+    return F.least(F.greatest((total + F.col(f"{site}.weight") * prior) / (others + F.col(f"{site}.weight")), F.lit(1e-4)), F.lit(1 - 1e-4))
 
 
 def assess(documents: DataFrame, classifier: Classifier, host: str, path: str) -> DataFrame:
@@ -103,7 +111,10 @@ def assess(documents: DataFrame, classifier: Classifier, host: str, path: str) -
 
     ``host`` and ``path`` name columns; nulls are a site of their own.  A
     document stays when its evidence, weighed by how its path compares with all
-    documents, makes good quality the likelier case.  Null texts count as empty.
+    documents, makes good quality the likelier case.  Its own evidence counts once:
+    ``host_quality`` and ``path_quality`` are what the site's other documents say.
+    Null texts count as empty, rows that repeat a ``doc_id`` are documents of their
+    own, and other columns are ignored.
     """
     given = documents.sparkSession.sparkContext.broadcast(classifier)
 
@@ -117,13 +128,15 @@ def assess(documents: DataFrame, classifier: Classifier, host: str, path: str) -
         run, "doc_id long, host string, path string, evidence double"), "quality-evidence")
     sums = [F.count(F.lit(1)).alias("n"), F.sum("evidence").alias("total"), F.sum(F.col("evidence") ** 2).alias("squares")]
     overall = found.agg(F.avg("evidence")).first()[0] or 0.5
-    paths = found.groupBy("host", "path").agg(*sums)
+    site = F.struct("n", "total", "weight")
     hosts = shrunk(found.groupBy("host").agg(*sums).withColumn("prior", F.lit(overall)), "prior")
-    paths = shrunk(paths.join(hosts.select("host", F.col("mean").alias("host_quality")), "host"), "host_quality")
-    sites = stored(paths.select("host", "path", "host_quality", F.col("mean").alias("path_quality")), "site-quality")
+    paths = found.groupBy("host", "path").agg(*sums).join(hosts.select("host", F.col("mean").alias("prior"), site.alias("host_site")), "host")
+    sites = stored(shrunk(paths, "prior").select("host", "path", "host_site", site.alias("path_site")), "site-quality")
     odds = lambda c: F.log(c / (1 - c))
     total = odds(F.col("evidence")) + odds(F.col("path_quality")) - odds(F.lit(overall))
-    return (found.join(sites, ["host", "path"]).withColumn("score", 1 / (1 + F.exp(-total)))
+    return (found.join(sites, ["host", "path"]).withColumn("host_quality", without_own("host_site", F.lit(overall)))
+            .withColumn("path_quality", without_own("path_site", F.col("host_quality")))
+            .withColumn("score", 1 / (1 + F.exp(-total)))
             .select("doc_id", "evidence", "host_quality", "path_quality", "score", (F.col("score") >= 0.5).alias("keep")))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``url`` and the path in it; Spark's names for S3 (``s3a``, ``s3n``) are known too."""
+    scheme, found, rest = url.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if found and scheme in ("s3a", "s3n") else url)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = 1_900_000) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of up to 10,000 rows whose ``column`` holds about ``limit`` bytes, to bound working memory."""
     if batch.num_rows == 0:

@@ -20,11 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amity.llm.tables import load, slices, stored
+from amity.llm.tables import file_system, load, slices, stored
 from amity.llm.tokens import AT_ONCE, Encoder, with_end
 from amity.session import work_path
 
@@ -60,7 +59,7 @@ def unpack(data: bytes, width: int) -> np.ndarray:
 def write_file(url: str, doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray, width: int) -> None:
     blocks = [pack(ids[i:i + BLOCK], width) for i in range(0, len(ids), BLOCK)]
     offsets = np.cumsum([0, *map(len, blocks)])[:-1]
-    system, path = fs.FileSystem.from_uri(url)
+    system, path = file_system(url)
     system.create_dir(os.path.dirname(path), recursive=True)
     with system.open_output_stream(path, compression=None) as out:
         out.write(MAGIC + np.array([width, BLOCK, len(ids), len(doc_ids)], "<u8").tobytes())
@@ -73,7 +72,7 @@ class TokenFile:
     """Random access to the ids of a written file."""
 
     def __init__(self, url: str):
-        system, path = fs.FileSystem.from_uri(url)
+        system, path = file_system(url)
         self.file = system.open_input_file(path)
         head = self.file.read(len(MAGIC) + 32)
         if head[:len(MAGIC)] != MAGIC:

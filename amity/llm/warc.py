@@ -5,20 +5,25 @@ takes filters on the record type and on header fields, parses each record's
 headers first, and neither inflates nor decodes the payloads of records that
 the filters turn down.  ``df.write.format("warc").save(folder)`` writes them.
 
-Each record is a gzip member of its own whose extra field ``sl`` holds its
-compressed and plain sizes, so a reader can step over it.
+Each written record is a gzip member of its own whose extra field ``sl`` holds
+its compressed and plain sizes, so a reader can step over it.  Archives of other
+tools, packed or plain, are read as well: from a folder without a manifest, all
+``.warc.gz`` and ``.warc`` files are taken.  Their payloads come as archived,
+with any transfer or content encoding that the server used.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     WriterCommitMessage)
 
-from amity.llm.tables import load, stored
+from amity.llm.tables import file_system, load, stored
 from amity.session import work_path
 
 _ROWS = 500  # in a batch read from an archive
@@ -88,7 +93,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.folder = folder
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        system, path = fs.FileSystem.from_uri(self.folder)
+        system, path = file_system(self.folder)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -98,12 +103,13 @@ class WarcWriter(DataSourceArrowWriter):
         return Written([name])
 
     def commit(self, messages: list[Written | None]) -> None:
-        system, path = fs.FileSystem.from_uri(self.folder)
+        system, path = file_system(self.folder)
+        system.create_dir(path, recursive=True)
         with system.open_output_stream(f"{path}/manifest.json") as out:
             out.write(json.dumps([n for m in messages if m for n in m.names]).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
-        """Without a manifest, nothing that was written counts."""
+        """The manifest stays empty, so nothing that was written counts."""
 
 
 class WarcReader(DataSourceReader):
@@ -122,9 +128,15 @@ class WarcReader(DataSourceReader):
                 yield f  # left to Spark
 
     def partitions(self) -> list[Archive]:
-        system, path = fs.FileSystem.from_uri(self.folder)
-        with system.open_input_stream(f"{path}/manifest.json") as f:
-            return [Archive(f"{self.folder}/{name}") for name in json.loads(f.read())]
+        system, path = file_system(self.folder)
+        if system.get_file_info(path).type == fs.FileType.File:
+            return [Archive(self.folder)]
+        if system.get_file_info(f"{path}/manifest.json").type == fs.FileType.File:
+            with system.open_input_stream(f"{path}/manifest.json") as f:
+                names = json.loads(f.read())
+        else:
+            names = sorted(f.base_name for f in system.get_file_info(fs.FileSelector(path)) if f.base_name.endswith((".warc.gz", ".warc")))
+        return [Archive(f"{self.folder}/{name}") for name in names]
 
     def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # an archive without files
@@ -148,24 +160,77 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
 
 def read_archive(url: str, wanted: dict[str, set]) -> Iterator[dict]:
     """The records whose header columns have one of the ``wanted`` values."""
-    system, path = fs.FileSystem.from_uri(url)
+    system, path = file_system(url)
+    with system.open_input_stream(path, compression=None) as f:
+        start = f.read(14)
+    sized = start[:4] == b"\x1f\x8b\x08\x04" and start[12:] == b"sl"
     with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as f:
-        while start := f.read(24):
-            size = struct.unpack_from("<I", start, 16)[0]
-            body = f.read(size - 24)
-            unpacker = zlib.decompressobj(-15)
-            data = unpacker.decompress(body, 4096)
-            while b"\r\n\r\n" not in data:
-                data += unpacker.decompress(unpacker.unconsumed_tail, 4096)
-            head, _, data = data.partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            row = {c: fields.get(h) for c, h in HEADERS}
-            if any(row[c] not in values for c, values in wanted.items()):
-                continue  # the payload stays packed
+        if sized:
+            yield from _sized_records(f, wanted)
+        else:
+            yield from _other_records(io.BufferedReader(gzip.GzipFile(fileobj=f, mode="rb") if start[:2] == b"\x1f\x8b" else f, 1 << 20), wanted)
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name; of repeated ones, the first."""
+    pairs = [line.decode("utf-8", "replace").partition(":") for line in lines]
+    return {name.strip().lower(): value.strip() for name, _, value in reversed(pairs)}
+
+
+def _columns(fields: dict[str, str], wanted: dict[str, set]) -> dict | None:
+    """The header columns of a record, or None if it isn't wanted."""
+    row = {c: fields.get(h.lower()) for c, h in HEADERS}
+    return None if any(row[c] not in values for c, values in wanted.items()) else row
+
+
+def _with_payload(row: dict, fields: dict[str, str], block: bytes) -> dict:
+    """``row`` with the payload in ``block``: what follows the HTTP headers, if it has any.
+
+    A revisit has the size that its HTTP headers state, null if they don't.
+    """
+    http, payload = b"", block
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    size = len(payload)
+    if row["record_type"] == "revisit":
+        stated = _fields(http.split(b"\r\n")[1:]).get("content-length", "")
+        size = int(stated) if stated.isdecimal() else None
+    return row | {"payload_bytes": size, "payload": payload}
+
+
+def _sized_records(f: BinaryIO, wanted: dict[str, set]) -> Iterator[dict]:
+    """Records in gzip members that state their size: unwanted payloads stay packed."""
+    while start := f.read(24):
+        size = struct.unpack_from("<I", start, 16)[0]
+        body = f.read(size - 24)
+        unpacker = zlib.decompressobj(-15)
+        data = unpacker.decompress(body, 4096)
+        while b"\r\n\r\n" not in data:
+            data += unpacker.decompress(unpacker.unconsumed_tail, 4096)
+        head, _, data = data.partition(b"\r\n\r\n")
+        fields = _fields(head.split(b"\r\n")[1:])
+        row = _columns(fields, wanted)
+        if row is not None:
             data += unpacker.decompress(unpacker.unconsumed_tail)
-            http, _, payload = data[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-            plain = next(x for x in http.decode().split("\r\n") if x.startswith("Content-Length: "))
-            yield row | {"payload_bytes": int(plain.split(": ")[1]), "payload": payload}
+            yield _with_payload(row, fields, data[:int(fields["content-length"])])
+
+
+def _other_records(f: BinaryIO, wanted: dict[str, set]) -> Iterator[dict]:
+    """Records one after another in a plain stream: unwanted payloads are passed over in pieces."""
+    while line := f.readline():
+        if not line.strip():
+            continue  # between records
+        lines = []
+        while (line := f.readline()).strip():
+            lines.append(line)
+        fields = _fields(lines)
+        left = int(fields["content-length"])
+        row = _columns(fields, wanted)
+        if row is not None:
+            yield _with_payload(row, fields, f.read(left))
+            continue
+        while left and (piece := f.read(min(left, 1 << 20))):
+            left -= len(piece)
 
 
 class WarcSource(DataSource):
@@ -180,7 +245,9 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"])
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        out = WarcWriter(self.options["path"])
+        out.commit([])  # until all tasks are done, the folder holds no archives
+        return out
 
 
 def register(spark: SparkSession) -> None:
@@ -199,24 +266,26 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     Of records with equal payloads of at least ``least_bytes`` bytes, that with
     the largest ``page_id`` is a response and the others revisit it.  A null
     page has an empty payload; a null URL leaves the field out; rows that repeat
-    a ``page_id`` are all written.  Other columns are ignored.
+    a ``page_id`` each get a record with their own payload.  Other columns are ignored.
     """
     register(pages.sparkSession)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             html = [x or b"" for x in b["html"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch({"page_id": b["page_id"], "payload_digest": pa.array([digest(x) for x in html], pa.string()),
+            yield pa.record_batch({"page_id": b["page_id"], "sha1": pa.array([hashlib.sha1(x).hexdigest() for x in html], pa.string()),
+                                   "payload_digest": pa.array([digest(x) for x in html], pa.string()),
                                    "payload_bytes": pa.array([len(x) for x in html], pa.int64())})
     own = stored(pages.select("page_id", "html").mapInArrow(
-        digests, "page_id long, payload_digest string, payload_bytes long").distinct(), "payload-digests")
+        digests, "page_id long, sha1 string, payload_digest string, payload_bytes long").distinct(), "payload-digests")
     first = stored(own.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
                    .agg(F.max("page_id").alias("first"), F.min("page_id").alias("other"))
                    .where("first > other").drop("other"), "repeated-payloads")
     plan = stored(own.join(first, "payload_digest", "left"), "warc-records")
     uri = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     revisit = F.col("first") != F.col("page_id")
-    (pages.select("page_id", "url", "html").join(plan.hint("shuffle_hash"), "page_id")
+    (pages.select("page_id", "url", "html", F.sha1(F.coalesce(F.col("html").cast("binary"), F.lit(b""))).alias("sha1"))
+     .join(plan.hint("shuffle_hash"), ["page_id", "sha1"])
      .select(F.when(revisit, "revisit").otherwise("response").alias("record_type"), uri("page_id").alias("record_id"),
              "url", F.concat(F.lit("sha1:"), "payload_digest").alias("payload_digest"),
              F.when(revisit, uri("first")).alias("refers_to"), "payload_bytes",

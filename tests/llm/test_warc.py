@@ -73,3 +73,37 @@ def test_no_pages(spark):
     folder = work_path(spark, "warc")
     warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert spark.read.format("warc").load(folder).count() == 0
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    # Made-up records as crawlers write them: other header order and case, requests, no HTTP length.
+    def record(kind, url, block, content="application/http; msgtype=response", extra=""):
+        return (f"WARC/1.0\r\nContent-Length: {len(block)}\r\nWARC-Target-URI:{url}\r\nwarc-type: {kind}\r\n"
+                f"Content-Type: {content}\r\n{extra}\r\n").encode() + block + b"\r\n\r\n"
+    page = "<p>é</p>\r\n\r\n<p>two</p>".encode()
+    records = [record("warcinfo", "", b"software: x\r\n\r\n", "application/warc-fields"),
+               record("request", "http://a/1", b"GET / HTTP/1.1\r\n\r\n", "application/http; msgtype=request"),
+               record("response", "http://a/1", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page, extra="WARC-Concurrent-To: <a>\r\nWARC-Concurrent-To: <b>\r\n"),
+               record("revisit", "http://a/2", b"HTTP/1.1 200 OK\r\ncontent-length: 25\r\n\r\n"),
+               record("revisit", "http://a/3", b""),
+               record("resource", "http://a/4", b"x" * 3_000_000, "text/plain")]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    warc.register(spark)
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert read.count() == 3 * len(records)
+    found = [(r.url, r.payload_bytes, bytes(r.payload)) for r in read.where("record_type = 'response'").collect()]
+    assert found == [("http://a/1", len(page), page)] * 3
+    one = spark.read.format("warc").load(str(tmp_path / "members.warc.gz"))
+    assert sorted((r.url, r.payload_bytes) for r in one.where("record_type in ('revisit', 'resource')").collect()) == [
+        ("http://a/2", 25), ("http://a/3", None), ("http://a/4", 3_000_000)]
+
+
+def test_rows_with_one_id_keep_their_own_payloads(spark):
+    folder = work_path(spark, "warc")
+    warc.archive_pages(spark.createDataFrame([(1, "u", "a"), (1, "v", "bb"), (1, "v", "bb"), (2, "w", "a")],
+                                             "page_id long, url string, html string"), folder)
+    got = sorted((r.url, r.record_type, r.payload_bytes) for r in spark.read.format("warc").load(folder).collect())
+    assert got == [("u", "revisit", 1), ("v", "response", 2), ("v", "response", 2), ("w", "response", 1)]
