@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amity.operators.pairs import common_neighbor_rows
+from amity.operators.iteration import written
+from amity.operators.pairs import common_friend_counts, orient_by_degree
 from amity.sinks.tables import UpsertLog, read_committed, write_attempt
 from amity.sources.friend_lists import listed_pairs
 from amity.streaming.reviews import DEFAULT_TRIGGER, log_writer
@@ -51,13 +52,13 @@ def start_mutual_friend_counts(friend_lists: DataFrame, output: str, checkpoint:
                                  F.greatest("user_id", "friend_id").alias("user2"))
                     .agg(F.count(F.lit(1)).alias("_ends")).where(F.col("_ends") == 2)
                     .select("user1", "user2"))
+        affected = written(affected, "friendships-to-recount")
         # Recount them from the full lists of their two ends only.
         ends = (affected.select(F.col("user1").alias("user_id"))
                 .unionByName(affected.select(F.col("user2").alias("user_id"))).distinct())
-        lists = listed.join(ends, "user_id", "left_semi").distinct()
-        degrees = lists.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
-        rows = common_neighbor_rows(affected, lists, degrees)
-        store(rows.groupBy("user1", "user2").agg(F.count_if("hit").cast("long").alias("mutual_count")), batch_id)
+        lists = written(listed.join(ends, "user_id", "left_semi").distinct(), "lists-to-recount")
+        degrees = written(lists.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")), "lengths-to-recount")
+        store(common_friend_counts(orient_by_degree(affected, degrees), lists, degrees, "mutual_count"), batch_id)
 
     writer = friend_lists.writeStream.foreachBatch(update)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
