@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from amity.operators.pairs import common_friend_counts, common_friends, oriented_mutual_pairs
+from amity.operators.pairs import all_common_friends, common_friend_counts, common_friends, counted, oriented_mutual_pairs
 
 
 @pytest.fixture
@@ -32,3 +32,22 @@ def test_counts_do_not_depend_on_what_counts_as_long(circles, long):
     counts = common_friend_counts(oriented, relation, degrees, "n", long).collect()
     assert len(counts) == 10 * 66 + 120
     assert {r.n for r in counts} == {11}
+
+
+@pytest.mark.parametrize("long", [0, 1, 50, 1000])
+def test_pairs_are_found_where_their_lists_meet(spark, circles, long):
+    relation, _ = circles
+    # Made up for the test: 0 and 11 also list ids that don't list them back, one of them without a list.
+    relation = relation.unionByName(spark.createDataFrame([(0, 999), (11, 999), (11, 22)], relation.schema))
+    degrees = relation.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
+    counts = {(r.user1, r.user2): r.n for r in counted(*all_common_friends(relation, degrees, long), "n").collect()}
+    assert len(counts) == 10 * 66 + 120
+    assert counts.pop((0, 11)) == 13
+    assert set(counts.values()) == {11}
+
+
+def test_the_listed_relation_is_not_shuffled_beside_the_lists(circles):
+    relation, degrees = circles
+    near, _ = all_common_friends(relation, degrees)
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
