@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from amity.operators import pairs
 from amity.operators.pairs import all_common_friends, common_friend_counts, common_friends, counted, oriented_mutual_pairs
 
 
@@ -51,3 +52,16 @@ def test_the_listed_relation_is_not_shuffled_beside_the_lists(circles):
     near, _ = all_common_friends(relation, degrees)
     plan = near._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("shift,kind", [(0, "int"), (2 ** 40, "bigint")])
+def test_lists_travel_in_the_smallest_type_that_holds_their_ids(circles, monkeypatch, shift, kind):
+    relation = circles[0].select((F.col("user_id") + shift).alias("user_id"), (F.col("friend_id") + shift).alias("friend_id"))
+    degrees = circles[1].select((F.col("user_id") + shift).alias("user_id"), "degree")
+    kinds, write = {}, pairs.written
+    monkeypatch.setattr(pairs, "written", lambda df, name: kinds.update({name: dict(df.dtypes)}) or write(df, name))
+    near, far = all_common_friends(relation, degrees, long=50)
+    assert kinds["short-lists"]["user_id"] == kind
+    assert near.dtypes == [("user1", "bigint"), ("user2", "bigint"), ("common", "array<bigint>")]
+    counts = {(r.user1 - shift, r.user2 - shift): r.n for r in counted(near, far, "n").collect()}
+    assert len(counts) == 10 * 66 + 120 and set(counts.values()) == {11}
