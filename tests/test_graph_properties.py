@@ -1,8 +1,11 @@
 """Graph jobs against brute force on random graphs (hypothesis-generated)."""
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from amity.operators import joins
+from amity.operators.iteration import RoundTables
 from amity.plans import graph, graph_algorithms
 from tests import brute
 from tests.conftest import friend_lists_df
@@ -109,3 +112,19 @@ def test_sampled_triangle_estimate(spark):
     est = graph.approx_triangle_count(fl, sample=0.9).first()[0]
     assert abs(est - exact) <= 0.15 * exact
     assert est == graph.approx_triangle_count(fl.repartition(3), sample=0.9).first()[0]
+
+
+@pytest.mark.parametrize("job,slot", [(graph_algorithms.k_core_numbers, "core")])
+def test_values_of_many_members_are_not_broadcast(spark, monkeypatch, job, slot):
+    plans, write = [], RoundTables.write
+
+    def seen(self, df, name="state", metrics=None):
+        if name == slot:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, name, metrics)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(RoundTables, "write", seen)
+    # Made up for the test: a chain of friends.
+    job(friend_lists_df(spark, [(u, f"{u - 1},{u + 1}") for u in range(12)])).collect()
+    assert len(plans) > 1 and not any("BroadcastHashJoin" in p for p in plans[1:])
