@@ -114,7 +114,7 @@ def test_sampled_triangle_estimate(spark):
     assert est == graph.approx_triangle_count(fl.repartition(3), sample=0.9).first()[0]
 
 
-@pytest.mark.parametrize("job,slot", [(graph_algorithms.k_core_numbers, "core")])
+@pytest.mark.parametrize("job,slot", [(graph_algorithms.k_core_numbers, "core"), (graph_algorithms.friend_communities, "labels")])
 def test_values_of_many_members_are_not_broadcast(spark, monkeypatch, job, slot):
     plans, write = [], RoundTables.write
 
