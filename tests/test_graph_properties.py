@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from amity.operators import joins
 from amity.operators.iteration import RoundTables
-from amity.plans import graph, graph_algorithms
+from amity.plans import graph, graph_algorithms, influence
 from tests import brute
 from tests.conftest import friend_lists_df
 
@@ -114,7 +114,8 @@ def test_sampled_triangle_estimate(spark):
     assert est == graph.approx_triangle_count(fl.repartition(3), sample=0.9).first()[0]
 
 
-@pytest.mark.parametrize("job,slot", [(graph_algorithms.k_core_numbers, "core"), (graph_algorithms.friend_communities, "labels")])
+@pytest.mark.parametrize("job,slot", [(graph_algorithms.k_core_numbers, "core"), (graph_algorithms.friend_communities, "labels"),
+                                      (influence.degrees_of_separation, "bits")])
 def test_values_of_many_members_are_not_broadcast(spark, monkeypatch, job, slot):
     plans, write = [], RoundTables.write
 
