@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.ids import parse_id_token
@@ -39,21 +40,23 @@ def import_text_files(spark: SparkSession, paths: Mapping[str, str], out: str) -
     ``out/quarantine`` as ``file, reason, line``.  A line fits by its fields alone:
     an unreadable id is NULL in the table, friend tokens and ratings stay as text.
     -> ``file, outcome, lines``: how many lines of each file were ``loaded`` or set
-    aside for which reason, counted in the tables written.
+    aside for which reason.  Loaded lines are counted while they are written, and
+    only files with other lines are read a second time, to set those aside.
     """
-    counts = []
+    if not paths:
+        raise ValueError("no file to import")
+    loaded, rejected = [], []
     layouts = _layouts()
     for name, path in paths.items():
         fits, reason, columns = layouts[name]
-        lines = scan_text_lines(spark, path)
-        lines.where(fits).select(*columns).write.parquet(f"{out}/{name}")
-        lines.where(~fits).select(F.lit(name).alias("file"), F.lit(reason).alias("reason"), F.col("value").alias("line")) \
-            .write.mode("append").parquet(f"{out}/quarantine")
-        counts.append(spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("file"), F.lit("loaded").alias("outcome")))
-    if not counts:
-        raise ValueError("no file to import")
-    counts.append(spark.read.parquet(f"{out}/quarantine").select("file", F.col("reason").alias("outcome")))
-    every = counts[0]
-    for part in counts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("file", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+        lines, seen, kept = scan_text_lines(spark, path), Observation(), Observation()
+        n = F.count(F.lit(1)).alias("lines")
+        lines.observe(seen, n).where(fits).select(*columns).observe(kept, n).write.parquet(f"{out}/{name}")
+        loaded.append(F.struct(F.lit(name).alias("file"), F.lit("loaded").alias("outcome"), F.lit(kept.get["lines"]).cast("long").alias("lines")))
+        others = lines.where(~fits).select(F.lit(name).alias("file"), F.lit(reason).alias("reason"), F.col("value").alias("line"))
+        if kept.get["lines"] < seen.get["lines"]:
+            rejected.append(others)
+    # Without such lines the table is written too, as an empty one.
+    reduce(DataFrame.unionByName, rejected or [others.limit(0)]).write.mode("append").parquet(f"{out}/quarantine")
+    set_aside = spark.read.parquet(f"{out}/quarantine").groupBy("file", F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("lines"))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*loaded))).where("lines > 0").unionByName(set_aside)

@@ -120,3 +120,22 @@ def test_import_loads_or_sets_aside_every_line(spark, scratch):
     assert rows("members") == [(1, "A", "B", "1 St", "Reno", "NV", "89501", "US", "a", "b")]
     assert rows("businesses") == [("b1", "1 Main St", "Delis")]
     assert ("friend_lists", "no_list", "2") in rows("quarantine") and ("businesses", "wrong_field_count", "b2::only two") in rows("quarantine")
+
+
+def test_import_counts_loaded_lines_while_writing(spark, scratch):
+    from amity.sources.imports import import_text_files
+    # Made-up lines: a clean file, one with a broken line, an empty one and one without any good line.
+    files = {"friend_lists": ["1\t2", "1\t2"], "reviews": ["r1::u1::b1::4.0", "r2"], "members": [], "businesses": ["b1"]}
+    for name, lines in files.items():
+        with open(f"{scratch}/{name}.txt", "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+    counts = import_text_files(spark, {n: f"{scratch}/{n}.txt" for n in files}, f"{scratch}/all")
+    assert sorted(map(tuple, counts.collect())) == [("businesses", "wrong_field_count", 1), ("friend_lists", "loaded", 2),
+                                                    ("reviews", "loaded", 1), ("reviews", "wrong_field_count", 1)]
+    assert [spark.read.parquet(f"{scratch}/all/{n}").count() for n in files] == [2, 1, 0, 0]
+    # The tables with the loaded lines aren't read again.
+    assert all("/quarantine/" in f for f in counts.inputFiles())
+    clean = import_text_files(spark, {"friend_lists": f"{scratch}/friend_lists.txt"}, f"{scratch}/clean")
+    assert [tuple(r) for r in clean.collect()] == [("friend_lists", "loaded", 2)]
+    quarantine = spark.read.parquet(f"{scratch}/clean/quarantine")
+    assert quarantine.columns == ["file", "reason", "line"] and quarantine.count() == 0
